@@ -53,14 +53,15 @@ def permutation_importance(model, rows: DataFrame, keys: list[str] | None = None
     """
     keys = keys or DEFAULT_KEYS
     features = features or MODEL_INPUTS
-    base = seeded_sample(rows, keys, sample_size, seed).select(*keys, *features, LABEL, "_h0")
+    carried = list(dict.fromkeys([*keys, *features, LABEL]))
+    base = seeded_sample(rows, keys, sample_size, seed).select(*carried, "_h0")
     n = base.count()
     n_blocks = max(1, math.ceil(n / block_rows))
     base = base.withColumn("_block", F.least(F.floor(F.col("_h0") * n_blocks), F.lit(n_blocks - 1)))
     base = base.withColumn("_pos", F.row_number().over(
         Window.partitionBy("_block").orderBy("_h0", *keys)))
     base_scored = model.transform(base).withColumnRenamed("prediction", "_p0")
-    base_scored = base_scored.select(*keys, *features, LABEL, "_block", "_pos", "_p0")
+    base_scored = base_scored.select(*carried, "_block", "_pos", "_p0")
     stats = base_scored.agg(F.var_pop(F.col(LABEL).cast("double")).alias("v"),
                             F.count(F.lit(1)).alias("n")).first()
     ss_total = float(stats["v"] or 0.0) * int(stats["n"])

@@ -12,6 +12,7 @@ the longer one with ``evaluateEachIteration``.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -41,52 +42,66 @@ def _mae(scored: DataFrame) -> float:
     return float(r) if r is not None else float("nan")
 
 
+def _fit_partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
+    # Tree learners run one job per tree level; few, larger partitions keep
+    # that per-job cost low on small folds and still spread large ones.
+    return max(1, -(-n_rows // rows_per_partition))
+
+
 def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
-                   drop_nulls: bool = False) -> list[dict]:
-    """Mean absolute error of every candidate on every expanding fold."""
+                   drop_nulls: bool = False, parallelism: int | None = None) -> list[dict]:
+    """Mean absolute error of every candidate on every expanding fold.
+
+    Fits of different folds and candidates are independent Spark jobs and run
+    concurrently from a small thread pool, as MLlib's own tuning does.
+    """
     plan = splits.plan_folds(train, k)
     positioned = splits.with_positions(train, plan).persist(StorageLevel.MEMORY_AND_DISK)
-    out: list[dict] = []
+    cached: list[DataFrame] = []
     try:
+        folds = []
         for i in range(k):
             fold_train, fold_test = splits.fold_frames(positioned, plan, i)
             encoder = fit_encoder(fold_train, drop_nulls)
             tr = encoder.transform(fold_train.dropna(subset=[LABEL])).select(FEATURES_COL, LABEL)
             te = encoder.transform(fold_test).select(FEATURES_COL, LABEL)
-            tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
-            te = te.persist(StorageLevel.MEMORY_AND_DISK)
             n, sd = label_stats(tr)
-            n_test = te.count()
-            try:
-                out += _score_fold(family, grid, tr, te, n, sd, i, n_test)
-            finally:
-                tr.unpersist()
-                te.unpersist()
+            tr = tr.coalesce(_fit_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
+            te = te.persist(StorageLevel.MEMORY_AND_DISK)
+            cached += [tr, te]
+            folds.append((i, tr, te, n, sd, te.count()))
+        tasks = [(fold, members) for fold in folds for members in _fit_groups(family, grid)]
+        workers = parallelism or min(8, max(1, train.sparkSession.sparkContext.defaultParallelism))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            results = list(pool.map(lambda t: _score(family, grid, t[0], t[1]), tasks))
+        return [row for rows in results for row in rows]
     finally:
+        for df in cached:
+            df.unpersist()
         positioned.unpersist()
-    return out
 
 
-def _score_fold(family, grid, tr, te, n, sd, fold, n_test) -> list[dict]:
-    rows = []
+def _fit_groups(family: str, grid: list[dict]) -> list[list[int]]:
+    """Candidates sharing one fit: boosted candidates differing only in iterations."""
+    if family != "hist_gradient_boosting":
+        return [[j] for j in range(len(grid))]
+    groups: dict[tuple, list[int]] = {}
+    for j, p in enumerate(grid):
+        groups.setdefault((p.get("learning_rate"), p.get("max_depth")), []).append(j)
+    return list(groups.values())
+
+
+def _score(family, grid, fold, members) -> list[dict]:
+    i, tr, te, n, sd, n_test = fold
     if family == "hist_gradient_boosting":
-        groups: dict[tuple, list[int]] = {}
-        for idx, p in enumerate(grid):
-            groups.setdefault((p.get("learning_rate"), p.get("max_depth")), []).append(idx)
-        for members in groups.values():
-            longest = max(int(grid[j]["max_iter"]) for j in members)
-            params = dict(grid[members[0]], max_iter=longest)
-            model = regressor(family, params, n, sd).fit(tr)
-            errors = model.evaluateEachIteration(te, "absolute")
-            for j in members:
-                rows.append({"candidate": j + 1, "params": grid[j], "fold": fold, "n_train": n,
-                             "n_test": n_test, "mae": float(errors[int(grid[j]["max_iter"]) - 1])})
+        longest = max(int(grid[j]["max_iter"]) for j in members)
+        model = regressor(family, dict(grid[members[0]], max_iter=longest), n, sd).fit(tr)
+        errors = model.evaluateEachIteration(te, "absolute")
+        maes = {j: float(errors[int(grid[j]["max_iter"]) - 1]) for j in members}
     else:
-        for j, p in enumerate(grid):
-            model = regressor(family, p, n, sd).fit(tr)
-            rows.append({"candidate": j + 1, "params": p, "fold": fold, "n_train": n,
-                         "n_test": n_test, "mae": _mae(model.transform(te))})
-    return rows
+        maes = {j: _mae(regressor(family, grid[j], n, sd).fit(tr).transform(te)) for j in members}
+    return [{"candidate": j + 1, "params": grid[j], "fold": i, "n_train": n, "n_test": n_test,
+             "mae": maes[j]} for j in members]
 
 
 def _rank(folds: list[dict], grid: list[dict]) -> list[dict]:

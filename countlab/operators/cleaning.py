@@ -12,15 +12,15 @@ def filter_type(lines: DataFrame, road_user_type: str = CYCLISTS) -> DataFrame:
     return lines.filter(F.col("voertuig_type") == F.lit(road_user_type))
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
+def parse_readings(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse ``van`` as a naive wall-clock timestamp; drop lines without time or count.
 
     Junk text (empty, ``NULL``, ``n/a``, impossible dates) becomes null through
     ``try_cast`` instead of failing the job under ANSI mode.  Zero, negative and
-    repeated readings are kept.
+    repeated readings are kept.  ``keep`` names extra columns to carry along.
     """
     return (lines
             .select("site_id", "richting",
                     F.col("van").try_cast("timestamp_ntz").alias("van"),
-                    F.col("aantal").cast("bigint").alias("aantal"))
+                    F.col("aantal").cast("bigint").alias("aantal"), *(keep or []))
             .dropna(subset=["van", "aantal"]))

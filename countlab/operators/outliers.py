@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
@@ -35,6 +37,10 @@ from countlab.operators.joins import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
+# The tree grower and scorer run in Python workers; ship this module's code
+# with them so executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649015329
 
 

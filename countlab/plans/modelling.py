@@ -16,8 +16,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from countlab.models import encoding, explain, registry, scenarios, splits, tuning
-from countlab.models.fitting import (BOOSTED_DEFAULT, FOREST_DEFAULT, GRIDS, RIDGE_DEFAULT,
-                                     fit_model)
+from countlab.models.fitting import (BOOSTED_DEFAULT, FOREST_DEFAULT, FOREST_GRID, RIDGE_DEFAULT,
+                                     RIDGE_GRID, fit_model)
 from countlab.models.metrics import regression_metrics as metrics_table
 from countlab.operators import profiles
 from countlab.plans import queries as q
@@ -30,6 +30,19 @@ log = logging.getLogger(__name__)
 
 KEYS = ["date", "site_id", "gemeente"]
 
+# Grids of the scheduled tuning runs.  Ridge and forest use the full grids.
+# The boosted candidates keep every depth and learning rate of the full grid
+# but stop at 20 and 50 iterations: MLlib schedules a few jobs per boosting
+# iteration, so the full grid's 500-iteration fits over five folds would take
+# hours of scheduling on any table size.  ``countlab.models.fitting.GRIDS``
+# holds the full grid for callers who can afford it.
+TUNING_GRIDS = {
+    "ridge": RIDGE_GRID,
+    "random_forest": FOREST_GRID,
+    "hist_gradient_boosting": [{"learning_rate": lr, "max_depth": depth, "max_iter": it}
+                               for lr in (0.05, 0.1) for depth in (5, 7, None) for it in (20, 50)],
+}
+
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table, checkpointed (lineage cut) because fits read it repeatedly."""
@@ -99,7 +112,7 @@ def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     daily, cutoff, train, test = split_tables(spark, data_dir)
     train_c, test_c = complete_rows(train), complete_rows(test)
     store = scratch_dir(spark, "models")
-    comparison = tuning.compare_models(train_c, test_c, GRIDS)
+    comparison = tuning.compare_models(train_c, test_c, TUNING_GRIDS)
     n_train, n_test = train_c.count(), test_c.count()
     registry.record_runs(spark, store, comparison.table, n_train)
     best = comparison.searches[comparison.best_family].model
@@ -211,7 +224,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, test = split_tables(spark, data_dir)
-    return tuning.compare_models(complete_rows(train), complete_rows(test), GRIDS).table
+    return tuning.compare_models(complete_rows(train), complete_rows(test), TUNING_GRIDS).table
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +232,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, test = split_tables(spark, data_dir)
     train_c = complete_rows(train)
     store = scratch_dir(spark, "models")
-    comparison = tuning.compare_models(train_c, complete_rows(test), GRIDS)
+    comparison = tuning.compare_models(train_c, complete_rows(test), TUNING_GRIDS)
     registry.record_runs(spark, store, comparison.table, train_c.count())
     return registry.runs(spark, store)
 
@@ -229,7 +242,7 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     _, cutoff, train, test = split_tables(spark, data_dir)
     train_c, test_c = complete_rows(train), complete_rows(test)
     store = scratch_dir(spark, "models")
-    comparison = tuning.compare_models(train_c, test_c, GRIDS)
+    comparison = tuning.compare_models(train_c, test_c, TUNING_GRIDS)
     best = comparison.searches[comparison.best_family].model
     registry.save_model(spark, store, best.model, comparison.best_family, best.params,
                         comparison.metrics[comparison.best_family], encoding.MODEL_INPUTS,
