@@ -160,8 +160,9 @@ def flag_outliers(rows: DataFrame, contamination: float = 0.01, value_col: str =
     # Distinct values only (bounded by the range of counts): rank them by
     # score, highest first, and keep whole tie groups within the budget.
     by_score = Window.orderBy(F.col("score").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    # One row per distinct value: cached so the size check and the join reuse it.
     flags = (scored.withColumn("above", F.sum("freq").over(by_score))
-             .select("value", (F.col("above") <= F.lit(budget)).alias("flag")))
+             .select("value", (F.col("above") <= F.lit(budget)).alias("flag"))).cache()
     flagged = rows.join(bounded_broadcast(flags), rows[value_col] == flags["value"], "left")
     return (flagged.withColumn("is_outlier", F.coalesce(F.col("flag"), F.col(value_col) < 0, F.lit(False)))
             .drop("value", "flag"))

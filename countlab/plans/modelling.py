@@ -22,7 +22,7 @@ from countlab.models.metrics import regression_metrics as metrics_table
 from countlab.operators import profiles
 from countlab.plans import queries as q
 from countlab.plans.prepare import daily_table, hourly_feature_table, prepare
-from countlab.session import checkpoint_root, scratch_dir
+from countlab.session import checkpoint_root, scratch_dir, stable_dir
 from countlab.sources import outputs
 from countlab.sources.tables import load_table
 
@@ -50,6 +50,11 @@ def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_table(spark, data_dir).checkpoint(eager=True)
 
 
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    """The run table and model versions of one data folder, kept across runs."""
+    return stable_dir(spark, "model-store", data_dir)
+
+
 def complete_rows(daily: DataFrame) -> DataFrame:
     """Rows whose numeric and flag model inputs are all present (the caller's choice to drop)."""
     return daily.dropna(subset=encoding.SCALED + encoding.FLAGS)
@@ -111,7 +116,7 @@ def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune all families, record the runs, save the best model, write its explanations."""
     daily, cutoff, train, test = split_tables(spark, data_dir)
     train_c, test_c = complete_rows(train), complete_rows(test)
-    store = scratch_dir(spark, "models")
+    store = model_store(spark, data_dir)
     comparison = tuning.compare_models(train_c, test_c, TUNING_GRIDS)
     n_train, n_test = train_c.count(), test_c.count()
     registry.record_runs(spark, store, comparison.table, n_train)
@@ -231,7 +236,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a training run in a new run table and list it by test error."""
     _, _, train, test = split_tables(spark, data_dir)
     train_c = complete_rows(train)
-    store = scratch_dir(spark, "models")
+    store = model_store(spark, data_dir)
     comparison = tuning.compare_models(train_c, complete_rows(test), TUNING_GRIDS)
     registry.record_runs(spark, store, comparison.table, train_c.count())
     return registry.runs(spark, store)
@@ -241,7 +246,7 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the best family's model as a version and load the best version back."""
     _, cutoff, train, test = split_tables(spark, data_dir)
     train_c, test_c = complete_rows(train), complete_rows(test)
-    store = scratch_dir(spark, "models")
+    store = model_store(spark, data_dir)
     comparison = tuning.compare_models(train_c, test_c, TUNING_GRIDS)
     best = comparison.searches[comparison.best_family].model
     registry.save_model(spark, store, best.model, comparison.best_family, best.params,

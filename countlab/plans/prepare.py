@@ -12,7 +12,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from countlab.operators.cleaning import filter_type, parse_readings
 from countlab.operators.features import hourly_features
@@ -89,7 +90,9 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str,
     report = {"unknown_site_rows": int(lost["n_rows"]), "unknown_sites": int(lost["n_sites"])}
     log.info("hourly rows of unknown sites: %d (%d sites)", report["unknown_site_rows"],
              report["unknown_sites"])
-    joined = join_sites(hourly, sites)
+    # The forest reads the joined hourly table several times (counts, samples,
+    # distinct values, flags); keep it rather than recompute the rollup.
+    joined = join_sites(hourly, sites).persist(StorageLevel.MEMORY_AND_DISK)
     flagged = flag_outliers(joined, contamination=contamination)
     kept, outliers = drop_outliers(flagged)
     report.update({f"outlier_{k}": v for k, v in outliers.items()})
@@ -97,15 +100,10 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str,
     hourly_path = f"{output_dir.rstrip('/')}/hourly"
     daily_path = f"{output_dir.rstrip('/')}/daily"
     features.write.mode("overwrite").partitionBy("year").parquet(hourly_path)
+    joined.unpersist()
     hourly_back = spark.read.parquet(hourly_path)
     daily = daily_rollup(hourly_back)
     daily.write.mode("overwrite").parquet(daily_path)
     daily_back = spark.read.parquet(daily_path)
     report["daily_rows"] = daily_back.count()
     return Prepared(hourly=hourly_back, daily=daily_back, report=report)
-
-
-def hourly_year_column(df: DataFrame) -> DataFrame:
-    """Restore the column order of a hourly table read back from year partitions."""
-    from countlab.operators.features import HOURLY_FEATURE_COLUMNS
-    return df.select(*[F.col(c) for c in HOURLY_FEATURE_COLUMNS])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,3 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/countlab/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_dir(spark: SparkSession, name: str, key: str) -> str:
+    """A folder under the shared checkpoint root that stays the same for ``key``.
+
+    Used for state that must persist across runs, such as the run table and
+    the model store of one data folder.
+    """
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/countlab/{name}-{digest}"
