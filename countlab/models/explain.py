@@ -89,16 +89,21 @@ def permutation_importance(model, rows: DataFrame, keys: list[str] | None = None
 
 
 def pdp_grid(sample: DataFrame, features: list[str], grid_resolution: int = 50,
-             percentiles: tuple[float, float] = (0.05, 0.95)) -> list[tuple[str, float]]:
+             percentiles: tuple[float, float] = (0.05, 0.95),
+             exact: bool = True) -> list[tuple[str, float]]:
     """Grid values per feature: even steps between two percentiles, or the distinct values.
 
     Only the grid (at most ``grid_resolution`` values per feature) reaches the driver.
+    ``exact=False`` takes approximate percentiles, whose memory does not grow
+    with the number of distinct values (for unsampled, very large inputs).
     """
     lo, hi = percentiles
     aggs = []
     for f in features:
-        aggs += [F.count_distinct(f).alias(f"{f}_k"),
-                 F.percentile(F.col(f).cast("double"), F.array(F.lit(lo), F.lit(hi))).alias(f"{f}_q")]
+        x = F.col(f).cast("double")
+        q = (F.percentile(x, F.array(F.lit(lo), F.lit(hi))) if exact
+             else F.percentile_approx(x, [lo, hi], 10_000))
+        aggs += [F.count_distinct(f).alias(f"{f}_k"), q.alias(f"{f}_q")]
     stats = sample.agg(*aggs).first()
     few = [f for f in features if stats[f"{f}_k"] < grid_resolution]
     distinct = {}
@@ -123,7 +128,8 @@ def partial_dependence(model, rows: DataFrame, features: list[str] | None = None
     keys = keys or DEFAULT_KEYS
     features = features or WEATHER_VARIABLES
     sample = seeded_sample(rows, keys, sample_size, seed).drop("_h0")
-    grid = grid if grid is not None else pdp_grid(sample, features, grid_resolution)
+    if grid is None:
+        grid = pdp_grid(sample, features, grid_resolution, exact=sample_size is not None)
     points = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(float(v)).alias("grid_value"))
                        for f, v in grid])
     expanded = sample.select("*", F.explode(points).alias("_g")).select(

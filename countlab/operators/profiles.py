@@ -241,3 +241,25 @@ def top_sites(features: DataFrame, top_n: int = 50) -> DataFrame:
         .alias("marker_size"),
         F.avg("lat").over(everything).alias("centre_lat"),
         F.avg("lon").over(everything).alias("centre_lon"))
+
+
+def site_activity(hourly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Observation window and volume of every listed site.
+
+    Counters cover windows of the span of very different length, so averages
+    per site mean little without them.  One row per site of the site list:
+    first and last hour with a reading, hourly rows, distinct dates, total
+    count and mean count per hourly row (zeros and nulls for silent sites).
+    """
+    per_site = hourly.groupBy("site_id").agg(
+        F.min("timestamp").alias("first_hour"), F.max("timestamp").alias("last_hour"),
+        F.count(F.lit(1)).cast("bigint").alias("n_hours"),
+        F.count_distinct(F.to_date("timestamp")).cast("bigint").alias("n_dates"),
+        F.sum("count").cast("bigint").alias("total"))
+    listed = sites.select("site_id", "naam", "gemeente")
+    return (listed.join(per_site, "site_id", "left")
+            .select("site_id", "naam", "gemeente", "first_hour", "last_hour",
+                    F.coalesce("n_hours", F.lit(0)).cast("bigint").alias("n_hours"),
+                    F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates"),
+                    F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+                    F.try_divide(F.col("total"), F.col("n_hours")).alias("avg_count")))

@@ -209,3 +209,8 @@ def top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.top_sites(hourly_feature_table(spark, data_dir))
+
+
+def site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation window and volume of every listed site."""
+    return profiles.site_activity(hourly_of(spark, data_dir), site_list(spark, data_dir))
