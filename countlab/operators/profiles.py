@@ -263,3 +263,21 @@ def site_activity(hourly: DataFrame, sites: DataFrame) -> DataFrame:
                     F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates"),
                     F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                     F.try_divide(F.col("total"), F.col("n_hours")).alias("avg_count")))
+
+
+def direction_balance(hourly: DataFrame, directions: DataFrame) -> DataFrame:
+    """Share of each direction in its site's total count, with the direction's description.
+
+    One row per (site, direction) with readings: hourly rows, total count and
+    share of the site's total (null when the site total is 0).  Repeated
+    lines of the direction list give one description (the smallest).
+    """
+    per_direction = hourly.groupBy("site_id", "richting").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_hours"),
+        F.sum("count").cast("bigint").alias("total"))
+    names = directions.groupBy("site_id", "richting").agg(F.min("omschrijving").alias("omschrijving"))
+    # The window holds the few directions of one site.
+    site_total = F.sum("total").over(Window.partitionBy("site_id"))
+    return (per_direction.join(names, ["site_id", "richting"], "left")
+            .select("site_id", "richting", "omschrijving", "n_hours", "total",
+                    F.try_divide(F.col("total").cast("double"), site_total.cast("double")).alias("share")))

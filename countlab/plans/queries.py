@@ -214,3 +214,9 @@ def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation window and volume of every listed site."""
     return profiles.site_activity(hourly_of(spark, data_dir), site_list(spark, data_dir))
+
+
+def direction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each direction in its site's total, named from the direction list."""
+    directions = counts.read_directions(load_table(spark, data_dir, "counter_directions"))
+    return profiles.direction_balance(hourly_of(spark, data_dir), directions)
