@@ -58,20 +58,23 @@ def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
     plan = splits.plan_folds(train, k)
     positioned = splits.with_positions(train, plan).persist(StorageLevel.MEMORY_AND_DISK)
     cached: list[DataFrame] = []
+    workers = parallelism or min(8, max(1, train.sparkSession.sparkContext.defaultParallelism))
+
+    def prepare(i: int):
+        fold_train, fold_test = splits.fold_frames(positioned, plan, i)
+        encoder = fit_encoder(fold_train, drop_nulls)
+        tr = encoder.transform(fold_train.dropna(subset=[LABEL])).select(FEATURES_COL, LABEL)
+        te = encoder.transform(fold_test).select(FEATURES_COL, LABEL)
+        n, sd = label_stats(tr)
+        tr = tr.coalesce(_fit_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
+        te = te.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.extend([tr, te])
+        return (i, tr, te, n, sd, te.count())
+
     try:
-        folds = []
-        for i in range(k):
-            fold_train, fold_test = splits.fold_frames(positioned, plan, i)
-            encoder = fit_encoder(fold_train, drop_nulls)
-            tr = encoder.transform(fold_train.dropna(subset=[LABEL])).select(FEATURES_COL, LABEL)
-            te = encoder.transform(fold_test).select(FEATURES_COL, LABEL)
-            n, sd = label_stats(tr)
-            tr = tr.coalesce(_fit_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
-            te = te.persist(StorageLevel.MEMORY_AND_DISK)
-            cached += [tr, te]
-            folds.append((i, tr, te, n, sd, te.count()))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            folds = list(pool.map(prepare, range(k)))
         tasks = [(fold, members) for fold in folds for members in _fit_groups(family, grid)]
-        workers = parallelism or min(8, max(1, train.sparkSession.sparkContext.defaultParallelism))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             results = list(pool.map(lambda t: _score(family, grid, t[0], t[1]), tasks))
         return [row for rows in results for row in rows]

@@ -17,6 +17,7 @@ from countlab.operators import cleaning, features as feat, joins, outliers, prof
 from countlab.plans.prepare import (daily_table, hourly_feature_table, hourly_of, joined_hourly,
                                     landed_lines, regional_weather, site_list)
 from countlab.sources import coverage, counts, weather
+from countlab.session import checkpoint_root
 from countlab.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -91,9 +92,16 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*KEY, "count", "gemeente", "lat", "lon", *joins.WEATHER_COLUMNS)
 
 
+def _hourly_for_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The forest reads the hourly rows several times (counts, samples, distinct
+    # values, flags): checkpoint them once to the shared folder.
+    checkpoint_root(spark)
+    return joined_hourly(spark, data_dir).select(*KEY, "count").checkpoint(eager=True)
+
+
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-joined hourly rows with the isolation-forest outlier flag."""
-    rows = joined_hourly(spark, data_dir).select(*KEY, "count")
+    rows = _hourly_for_forest(spark, data_dir)
     flagged = outliers.flag_outliers(rows)
     outliers.outlier_report(flagged)
     return flagged.select(*KEY, "count", "is_outlier")
@@ -101,7 +109,7 @@ def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-joined hourly rows without the flagged ones."""
-    rows = joined_hourly(spark, data_dir).select(*KEY, "count")
+    rows = _hourly_for_forest(spark, data_dir)
     kept, _ = outliers.drop_outliers(outliers.flag_outliers(rows))
     return kept.select(*KEY, "count")
 
