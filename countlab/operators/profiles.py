@@ -281,3 +281,9 @@ def direction_balance(hourly: DataFrame, directions: DataFrame) -> DataFrame:
     return (per_direction.join(names, ["site_id", "richting"], "left")
             .select("site_id", "richting", "omschrijving", "n_hours", "total",
                     F.try_divide(F.col("total").cast("double"), site_total.cast("double")).alias("share")))
+
+
+def site_hourly_profile(features: DataFrame) -> DataFrame:
+    """Mean count per hourly row by (site, hour of day, Weekday/Weekend), for per-counter views."""
+    return (features.groupBy("site_id", "hour", _day_type(F.col("is_weekend")).alias("day_type"))
+            .agg(F.avg("count").alias("avg_count"), F.count(F.lit(1)).cast("bigint").alias("n_rows")))

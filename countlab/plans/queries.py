@@ -228,3 +228,8 @@ def direction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each direction in its site's total, named from the direction list."""
     directions = counts.read_directions(load_table(spark, data_dir, "counter_directions"))
     return profiles.direction_balance(hourly_of(spark, data_dir), directions)
+
+
+def site_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly count per site, hour of day and day type."""
+    return profiles.site_hourly_profile(hourly_feature_table(spark, data_dir))
