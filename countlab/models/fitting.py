@@ -43,6 +43,20 @@ def params_as_text(params: dict) -> dict[str, str]:
     return {k: str(v) for k, v in params.items()}
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> int:
+    """Partitions for a boosting fit over ``n_rows`` rows.
+
+    Boosting runs several small jobs per iteration, one tree at a time; on
+    small inputs fewer, larger partitions cut that per-job cost, while large
+    inputs keep about ``rows_per_partition`` rows per partition.  (A forest
+    grows all its trees in each job and keeps the input's partitions.)
+    """
+    return max(1, -(-n_rows // rows_per_partition))
+
+
 def label_stats(train: DataFrame) -> tuple[int, float]:
     r = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("sd")).first()
     return int(r["n"]), float(r["sd"] or 0.0)
@@ -91,7 +105,9 @@ def fit_model(family: str, params: dict, train: DataFrame, drop_nulls: bool = Fa
     encoder = fit_encoder(train, drop_nulls)
     rows = train.dropna(subset=[LABEL])
     encoded = encoder.transform(rows).select(FEATURES_COL, LABEL)
-    n, sd = label_stats(rows) if family == "ridge" else (1, 1.0)
+    n, sd = label_stats(rows)
+    if family == "hist_gradient_boosting":
+        encoded = encoded.coalesce(fit_partitions(n))
     reg_model = fit_on_encoded(family, params, encoded, n, sd)
     return FittedModel(family, dict(params), PipelineModel(stages=list(encoder.stages) + [reg_model]))
 

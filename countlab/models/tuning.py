@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from countlab.models import splits
 from countlab.models.encoding import FEATURES_COL, LABEL, fit_encoder
-from countlab.models.fitting import (FAMILIES, GRIDS, FittedModel, fit_model, label_stats,
-                                     params_as_text, regressor)
+from countlab.models.fitting import (FAMILIES, GRIDS, FittedModel, fit_model, fit_partitions,
+                                     label_stats, params_as_text, regressor)
 from countlab.models.metrics import metrics_dict
 
 log = logging.getLogger(__name__)
@@ -42,12 +42,6 @@ def _mae(scored: DataFrame) -> float:
     return float(r) if r is not None else float("nan")
 
 
-def _fit_partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
-    # Tree learners run one job per tree level; few, larger partitions keep
-    # that per-job cost low on small folds and still spread large ones.
-    return max(1, -(-n_rows // rows_per_partition))
-
-
 def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
                    drop_nulls: bool = False, parallelism: int | None = None) -> list[dict]:
     """Mean absolute error of every candidate on every expanding fold.
@@ -66,7 +60,9 @@ def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
         tr = encoder.transform(fold_train.dropna(subset=[LABEL])).select(FEATURES_COL, LABEL)
         te = encoder.transform(fold_test).select(FEATURES_COL, LABEL)
         n, sd = label_stats(tr)
-        tr = tr.coalesce(_fit_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
+        if family == "hist_gradient_boosting":
+            tr = tr.coalesce(fit_partitions(n))
+        tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         te = te.persist(StorageLevel.MEMORY_AND_DISK)
         cached.extend([tr, te])
         return (i, tr, te, n, sd, te.count())
