@@ -63,6 +63,11 @@ DEFAULT_PERIODS: list[tuple[str, str, str]] = [
 ]
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def period_label(ts: Column, periods=None, whole_day_ends: bool = False,
                  default: str = "other") -> Column:
     """Label a timestamp with the last period whose closed interval contains it.
@@ -73,11 +78,11 @@ def period_label(ts: Column, periods=None, whole_day_ends: bool = False,
     periods = DEFAULT_PERIODS if periods is None else periods
     expr = None
     for label, start, end in reversed(periods):
-        lo = F.lit(dt.datetime.fromisoformat(start)).cast("timestamp_ntz")
+        lo = ntz_literal(dt.datetime.fromisoformat(start))
         hi_dt = dt.datetime.fromisoformat(end)
         if whole_day_ends:
             hi_dt = hi_dt + dt.timedelta(days=1) - dt.timedelta(microseconds=1)
-        hi = F.lit(hi_dt).cast("timestamp_ntz")
+        hi = ntz_literal(hi_dt)
         cond = (ts >= lo) & (ts <= hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
+from countlab.functions.calendar import ntz_literal
+
 
 def _day_type(is_weekend: F.Column) -> F.Column:
     return F.when(is_weekend, F.lit("Weekend")).otherwise(F.lit("Weekday"))
@@ -162,8 +164,7 @@ def year_month_comparison(features: DataFrame, start: dt.datetime | None = None,
     start = start or DEFAULT_COMPARISON_RANGE[0]
     end = end or DEFAULT_COMPARISON_RANGE[1]
     ts = F.col("timestamp")
-    selected = features.filter((ts >= F.lit(start).cast("timestamp_ntz"))
-                               & (ts <= F.lit(end).cast("timestamp_ntz")))
+    selected = features.filter((ts >= ntz_literal(start)) & (ts <= ntz_literal(end)))
     return (selected.groupBy("year", "month")
             .agg(F.avg("count").alias("avg_count"), F.count(F.lit(1)).cast("bigint").alias("n_rows")))
 

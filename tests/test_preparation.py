@@ -114,11 +114,17 @@ def test_rush_hour_flags(spark):
     assert [h for h in hours if rows[h][1]] == [16, 18]
 
 
-def test_period_labels(spark):
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Brussels", "America/New_York"])
+def test_period_labels(spark, zone):
     cases = {dt.datetime(2020, 3, 13, 0): "pre_covid", dt.datetime(2020, 3, 13, 1): "other",
              dt.datetime(2020, 3, 14, 0): "first_lockdown", dt.datetime(2021, 9, 1, 0): "other"}
-    df = spark.createDataFrame([(k,) for k in cases], "timestamp timestamp_ntz")
-    got = {r.timestamp: r.covid_period for r in features.label_periods(df).collect()}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(k,) for k in cases], "timestamp timestamp_ntz")
+        got = {r.timestamp: r.covid_period for r in features.label_periods(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
     assert got == cases
 
 
