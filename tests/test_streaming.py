@@ -1,7 +1,5 @@
 """The incremental hourly job counts each landed file once across stops and reruns."""
 
-import pytest
-from pyspark.sql import functions as F
 
 from countlab.operators.cleaning import filter_type, parse_readings
 from countlab.operators.rollup import hourly_rollup
