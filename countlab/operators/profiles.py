@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from countlab.functions.calendar import ntz_literal
+from countlab.operators.joins import bounded_broadcast
 
 
 def _day_type(is_weekend: F.Column) -> F.Column:
@@ -103,21 +104,33 @@ def monthly_seasonality(features: DataFrame) -> DataFrame:
     has one row per date, so the exact percentile per month is small.
     """
     totals = daily_totals(features).select("month", F.col("total").cast("double").alias("total"))
+    return _box_stats(totals, ["month"])
+
+
+def site_seasonality(features: DataFrame) -> DataFrame:
+    """Box-plot statistics of each site's daily totals per calendar month."""
+    totals = (features.groupBy("site_id", F.to_date("timestamp").alias("date"))
+              .agg(F.sum("count").cast("double").alias("total"))
+              .withColumn("month", F.month("date").cast("int")))
+    return _box_stats(totals, ["site_id", "month"])
+
+
+def _box_stats(totals: DataFrame, keys: list[str]) -> DataFrame:
+    # One group holds the dates of one month (of one site): bounded by the span.
     q = F.percentile("total", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = totals.groupBy("month").agg(q.alias("q"))
-    stats = stats.select("month", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"))
-    fenced = totals.join(F.broadcast(stats), "month")
+    stats = totals.groupBy(*keys).agg(q.alias("q")).select(
+        *keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    fenced = totals.join(bounded_broadcast(stats), keys)
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr
-    return (fenced.groupBy("month", "q1", "median", "q3").agg(
+    return (fenced.groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(F.col("total") >= lo_fence, F.col("total"))).alias("lower_whisker"),
         F.max(F.when(F.col("total") <= hi_fence, F.col("total"))).alias("upper_whisker"),
         F.count(F.lit(1)).cast("bigint").alias("n_dates"),
         F.count_if((F.col("total") < lo_fence) | (F.col("total") > hi_fence)).cast("bigint").alias("n_outside"),
-    ).select(F.col("month").cast("int").alias("month"), "q1", "median", "q3", "lower_whisker",
-             "upper_whisker", "n_dates", "n_outside"))
+    ).select(*[F.col(k) for k in keys if k != "month"], F.col("month").cast("int").alias("month"),
+             "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_dates", "n_outside"))
 
 
 def approx_monthly_seasonality(features: DataFrame, accuracy: int = 10_000) -> DataFrame:

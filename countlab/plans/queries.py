@@ -233,3 +233,8 @@ def direction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly count per site, hour of day and day type."""
     return profiles.site_hourly_profile(hourly_feature_table(spark, data_dir))
+
+
+def site_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of each site's daily totals per calendar month."""
+    return profiles.site_seasonality(hourly_feature_table(spark, data_dir))

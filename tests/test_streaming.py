@@ -1,6 +1,5 @@
 """The incremental hourly job counts each landed file once across stops and reruns."""
 
-
 from countlab.operators.cleaning import filter_type, parse_readings
 from countlab.operators.rollup import hourly_rollup
 from countlab.streaming.incremental import run_incremental_hourly
