@@ -2,7 +2,7 @@
 
 Each function returns the table behind one chart or widget.  All of them are
 aggregations with map-side partial aggregation; the only results brought to
-the driver are small parameter lists (the default years).
+the driver are scalars.
 """
 
 from __future__ import annotations
@@ -21,26 +21,26 @@ def _day_type(is_weekend: F.Column) -> F.Column:
     return F.when(is_weekend, F.lit("Weekend")).otherwise(F.lit("Weekday"))
 
 
-def latest_years(rows: DataFrame, n: int = 3, year_col: str = "year") -> list[int]:
-    """The ``n`` latest distinct years present (all of them if fewer)."""
-    years = rows.select(F.col(year_col).cast("int").alias("y")).filter(F.col("y").isNotNull())
-    top = years.distinct().orderBy(F.col("y").desc()).limit(n).collect()
-    return sorted(int(r["y"]) for r in top)
-
-
 def filter_selection(rows: DataFrame, years: Sequence[int] | None = None,
                      municipality: str | None = None, ts: str = "timestamp") -> DataFrame:
     """Rows whose calendar year is in ``years`` and, optionally, of one municipality.
 
-    ``years=None`` means the three latest years present; an empty list selects
-    nothing.  The municipality is matched exactly; a null ``gemeente`` never
-    matches a given name but is kept when no name is given.
+    ``years=None`` means the three latest years present, chosen inside the
+    plan (a semi join to a three-row table) rather than on the driver; an
+    empty list selects nothing.  The municipality is matched exactly; a null
+    ``gemeente`` never matches a given name but is kept when no name is given.
     """
     with_year = rows if "year" in rows.columns else rows.withColumn("year", F.year(ts).cast("int"))
     if years is None:
-        years = latest_years(with_year)
-    selected = with_year.filter(F.col("year").isin([int(y) for y in years])) if years \
-        else with_year.filter(F.lit(False))
+        latest = (with_year.select(F.col("year").cast("int").alias("year"))
+                  .filter(F.col("year").isNotNull()).distinct()
+                  .orderBy(F.col("year").desc()).limit(3))
+        selected = (with_year.join(F.broadcast(latest), "year", "left_semi")
+                    .select(*with_year.columns))
+    elif years:
+        selected = with_year.filter(F.col("year").isin([int(y) for y in years]))
+    else:
+        selected = with_year.filter(F.lit(False))
     if municipality is not None:
         selected = selected.filter(F.col("gemeente") == F.lit(municipality))
     return selected
