@@ -1,8 +1,8 @@
 """Traffic profiles, rankings and dashboard selections over the hourly and daily tables.
 
 Each function returns the table behind one chart or widget.  All of them are
-aggregations with map-side partial aggregation; the only results brought to
-the driver are scalars.
+aggregations with map-side partial aggregation; nothing but the row counts of
+size checks reaches the driver.
 """
 
 from __future__ import annotations
