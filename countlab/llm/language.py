@@ -48,7 +48,7 @@ def _letters() -> np.ndarray:
 
 def ngram_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Counts of hashed letter n-grams (rows x FEATURES), and which rows have a letter."""
-    for _, data, offsets in text_chunks(column, max_rows=256):
+    for _, data, offsets in text_chunks(column, max_rows=64):
         starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
         codes = _letters()[np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype="<u4")]
         rows = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))

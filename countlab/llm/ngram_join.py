@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from countlab.llm.components import connected_components
 from countlab.llm.staging import broadcast_if_small, staged
-from countlab.llm.textual import shingle_sets
+from countlab.llm.textual import shingle_sets, slices
 
 PERCENT = 80
 SHINGLE_WORDS = 5
@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 LONG_LISTS = 1 << 18
 LONG_LIST_DOCUMENTS = 64
 # Shingle occurrences counted at a time when looking for long lists.
-COUNTING_BLOCK = 4_000_000
+COUNTING_BLOCK = 1_500_000
 # Groups above this size are compared in blocks, in numpy.
 SMALL_GROUP = 64
 BLOCK_ROWS = 1024
@@ -47,7 +47,7 @@ def _frequent(size: int) -> Callable:
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)),
                                                pa.array(times[often])], ["shingle", "documents"])
         block, held = [], 0
-        for batch in batches:
+        for batch in slices(batches):
             for shingles in shingle_sets(batch.column(0), size):
                 block.append(shingles)
                 held += len(shingles)
@@ -76,7 +76,7 @@ def long_lists(texts: DataFrame, size: int = SHINGLE_WORDS) -> tuple[np.ndarray,
 
 def _signatures(size: int, percent: int, shingles: np.ndarray, documents: np.ndarray) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts, ids, histograms, short, long = [], [], [], [], []
             for found in shingle_sets(batch.column(1), size):
                 n = len(found)
@@ -130,7 +130,7 @@ def _overlap_possible(percent: int) -> Callable:
 
 def _set_rows(size: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in ("hub", "part", "member")] + [pa.array(found, pa.binary())],
@@ -142,7 +142,7 @@ def _verify(percent: int) -> Callable:
     """Probe each member's sorted set with its hub's; rows come sorted, hubs first."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, hub_sets = None, []
-        for batch in batches:
+        for batch in slices(batches):
             links = []
             for hub, part, member, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 found = np.frombuffer(packed, dtype=np.uint64)
