@@ -164,11 +164,18 @@ def _verify(percent: int) -> Callable:
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts reach the threshold, by their exact overlap."""
+    """The pairs (a, b) whose texts reach the threshold, by their exact overlap.
+
+    ``shared`` is the most shingles that both have in their short lists.  With
+    a common order of shingles, all others that they share are among the
+    skipped lists of one of them, so their number has a bound.
+    """
     facts = classes.select("node", "n_shingles", "histogram")
     wide = (pairs.join(facts.toDF("a", "n_a", "histogram_a"), "a")
             .join(facts.toDF("b", "n_b", "histogram_b"), "b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .where((F.col("shared") + F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1) * (100 + percent)
+                   >= percent * (F.col("n_a") + F.col("n_b"))))
     likely = staged(wide.mapInArrow(_overlap_possible(percent), "a long, b long"), "likely-pairs")
     # A hub's partners are dealt to parts of about 64, so none gathers in one task.
     parts = likely.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / 64).alias("parts"))
@@ -188,7 +195,7 @@ def _block_pairs(percent: int) -> Callable:
     """Pairs of one large group that lie in different components and may reach the threshold."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        column = {c: table[c].to_numpy() for c in ("shingle", "node", "component", "n_shingles", "block")}
+        column = {c: table[c].to_numpy() for c in ("shingle", "node", "component", "n_shingles", "block", "few")}
         one, two = table["one"][0].as_py(), table["two"][0].as_py()
         counts = _matrix(table["histogram"].combine_chunks())
         hot = table["hot"].to_pylist()
@@ -204,10 +211,13 @@ def _block_pairs(percent: int) -> Callable:
             j = j[_may_reach(size, n[j], np.minimum(counts[j], counts[i]).sum(axis=1), percent, full)]
             own = set(hot[i])
             # A pair that shares several large groups is reported by one of them.
-            pairs += [(column["node"][i], column["node"][k]) for k in j
-                      if min(own.intersection(hot[k])) == column["shingle"][i]]
-        return pa.table({"a": pa.array([min(p) for p in pairs], pa.int64()),
-                         "b": pa.array([max(p) for p in pairs], pa.int64())})
+            for k in j:
+                both = own.intersection(hot[k])
+                if min(both) == column["shingle"][i]:
+                    pairs.append((*sorted((column["node"][i], column["node"][k])),
+                                  len(both) + min(column["few"][i], column["few"][k])))
+        return pa.table({name: pa.array([p[at] for p in pairs], pa.int64())
+                         for at, name in enumerate(("a", "b", "shared"))})
     return compare
 
 
@@ -221,16 +231,25 @@ def _remaining_pairs(shared: DataFrame, classes: DataFrame, components: DataFram
     small = rows.where(F.col("size") <= SMALL_GROUP)
     other = small.select("shingle", F.col("node").alias("b"), F.col("component").alias("component_b"))
     pairs = (small.withColumnRenamed("node", "a").join(other, "shingle")
-             .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b"))).select("a", "b"))
+             .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b")))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
     large = rows.where(F.col("size") > SMALL_GROUP)
-    hot = large.groupBy("node").agg(F.sort_array(F.collect_set("shingle")).alias("hot"))
+    hot = staged(large.groupBy("node").agg(F.sort_array(F.collect_set("shingle")).alias("hot")), "large-groups")
+    for end in ("a", "b"):
+        pairs = pairs.join(hot.select(F.col("node").alias(end), F.size("hot").alias(f"more_{end}")), end, "left")
+    # What a pair shares in large groups isn't counted here, but can't be more than either has.
+    pairs = pairs.select("a", "b", (F.col("shared") + F.least(
+        F.coalesce("more_a", F.lit(0)), F.coalesce("more_b", F.lit(0)))).alias("shared"))
+    few = small.groupBy("node").agg(F.count(F.lit(1)).alias("few"))
     blocks = F.ceil(F.col("size") / BLOCK_ROWS)
     dealt = (large.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .withColumn("one", F.least("block", "with")).withColumn("two", F.greatest("block", "with"))
-             .join(hot, "node").join(classes.select("node", "n_shingles", "histogram"), "node"))
+             .join(hot, "node").join(classes.select("node", "n_shingles", "histogram"), "node")
+             .join(few, "node", "left").withColumn("few", F.coalesce("few", F.lit(0))))
     return pairs.union(dealt.groupBy("shingle", "one", "two")
-                       .applyInArrow(_block_pairs(percent), "a long, b long")).distinct()
+                       .applyInArrow(_block_pairs(percent), "a long, b long, shared long")
+                       ).groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
 
 def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -251,22 +270,26 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
         _signatures(size, percent, shingles, counts),
         "id long, n_shingles long, set_id binary, histogram binary, short array<long>, long array<long>"),
         "signatures")
-    classes = staged(signatures.where("n_shingles > 0 and id is not null").groupBy("set_id").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"),
-        F.first("histogram").alias("histogram"), F.first("short").alias("short"),
-        F.first("long").alias("long")), "classes")
+    sets = signatures.where("n_shingles > 0 and id is not null").groupBy("set_id")
+    classes = staged(sets.agg(F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"),
+                              F.first("histogram").alias("histogram")), "classes")
+
+    def listed(lists: str) -> DataFrame:
+        return sets.agg(F.min("id").alias("node"), F.first(lists).alias("shingles")).select(
+            "node", F.explode("shingles").alias("shingle"))
 
-    short = classes.select("node", F.explode("short").alias("shingle"))
+    short, long = listed("short"), listed("long")
     group = Window.partitionBy("shingle")
     short = short.select("shingle", "node", F.min("node").over(group).alias("hub"),
                          F.count(F.lit(1)).over(group).alias("size"))
-    long = classes.select("node", F.explode("long").alias("shingle"))
     # Lists known to be long are summed up before they meet, and joined with skew splitting.
     long = long.join(long.groupBy("shingle").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("size")),
                      "shingle").select("shingle", "node", "hub", "size")
     shared = staged(short.union(long).where("size > 1"), "shared-shingles")
 
-    stars = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # First every document with the smallest id it shares a list with, then what that leaves apart.
+    stars = (shared.where("node != hub").groupBy(F.col("hub").alias("a"), F.col("node").alias("b"))
+             .agg(F.count(F.lit(1)).alias("shared")))
     links = staged(_verified(stars, classes, texts, size, percent), "star-links")
     components = connected_components(links)
     rest = _remaining_pairs(shared, classes, components, percent)
