@@ -170,12 +170,16 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int,
     a common order of shingles, all others that they share are among the
     skipped lists of one of them, so their number has a bound.
     """
-    facts = classes.select("node", "n_shingles", "histogram")
-    wide = (pairs.join(facts.toDF("a", "n_a", "histogram_a"), "a")
-            .join(facts.toDF("b", "n_b", "histogram_b"), "b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .where((F.col("shared") + F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1) * (100 + percent)
-                   >= percent * (F.col("n_a") + F.col("n_b"))))
+    # Sizes decide most pairs; only the others get to their histograms.
+    sizes = broadcast_if_small(classes.select("node", "n_shingles"))
+    possible = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+                .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                .where((F.col("shared") + F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1) * (100 + percent)
+                       >= percent * (F.col("n_a") + F.col("n_b"))))
+    possible = staged(possible.select("a", "b", "n_a", "n_b"), "possible-pairs")
+    counts = classes.select("node", "histogram")
+    wide = (counts.toDF("a", "histogram_a").join(broadcast_if_small(possible), "a")
+            .join(counts.toDF("b", "histogram_b"), "b"))
     likely = staged(wide.mapInArrow(_overlap_possible(percent), "a long, b long"), "likely-pairs")
     # A hub's partners are dealt to parts of about 64, so none gathers in one task.
     parts = likely.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / 64).alias("parts"))
