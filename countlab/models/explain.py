@@ -45,7 +45,7 @@ def seeded_sample(rows: DataFrame, keys: list[str], sample_size: int | None, see
 
 def permutation_importance(model, rows: DataFrame, keys: list[str] | None = None,
                            features: list[str] | None = None, n_repeats: int = 5, seed: int = 42,
-                           sample_size: int | None = 5000, block_rows: int = 5000) -> DataFrame:
+                           sample_size: int | None = None, block_rows: int = 5000) -> DataFrame:
     """Drop in R² when one raw input at a time is shuffled; mean and population std over repeats.
 
     The drop is computed row by row as ``sum((y - p')^2 - (y - p)^2) / SS_tot``,
@@ -122,17 +122,22 @@ def pdp_grid(sample: DataFrame, features: list[str], grid_resolution: int = 50,
 
 def partial_dependence(model, rows: DataFrame, features: list[str] | None = None,
                        keys: list[str] | None = None, grid_resolution: int = 50,
-                       sample_size: int | None = 5000, seed: int = 42,
-                       grid: list[tuple[str, float]] | None = None) -> DataFrame:
-    """Mean prediction as each feature is set to each grid value, others as observed."""
+                       sample_size: int | None = None, seed: int = 42,
+                       grid: list[tuple[str, float]] | None = None, exact: bool = True) -> DataFrame:
+    """Mean prediction as each feature is set to each grid value, others as observed.
+
+    ``exact`` is as for ``pdp_grid``.  The rows are spread over the cluster
+    before each is expanded to all grid values.
+    """
     keys = keys or DEFAULT_KEYS
     features = features or WEATHER_VARIABLES
     sample = seeded_sample(rows, keys, sample_size, seed).drop("_h0")
     if grid is None:
-        grid = pdp_grid(sample, features, grid_resolution, exact=sample_size is not None)
+        grid = pdp_grid(sample, features, grid_resolution, exact=exact)
     points = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(float(v)).alias("grid_value"))
                        for f, v in grid])
-    expanded = sample.select("*", F.explode(points).alias("_g")).select(
+    spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, *keys)
+    expanded = spread.select("*", F.explode(points).alias("_g")).select(
         "*", F.col("_g.feature").alias("_feature"), F.col("_g.grid_value").alias("_grid")).drop("_g")
     expanded = expanded.withColumns({f: F.when(F.col("_feature") == f, F.col("_grid")).otherwise(F.col(f))
                                      for f in features})

@@ -20,11 +20,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, functions as F
 
-from countlab.models.encoding import FEATURES_COL, LABEL, fit_encoder
+from countlab.models.encoding import FEATURES_COL, LABEL, MODEL_INPUTS, fit_encoder
 
 FAMILIES = ["ridge", "random_forest", "hist_gradient_boosting"]
 SEED = 42
-UNLIMITED_DEPTH = 10
+# The deepest trees that MLlib grows.
+UNLIMITED_DEPTH = 30
 
 # Candidate grids of the three families, in grid order.
 RIDGE_GRID = [{"alpha": a} for a in (0.1, 1.0, 10.0, 100.0)]
@@ -43,18 +44,15 @@ def params_as_text(params: dict) -> dict[str, str]:
     return {k: str(v) for k, v in params.items()}
 
 
-ROWS_PER_FIT_PARTITION = 200_000
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Deal and sort the training rows by their content.
 
-
-def fit_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> int:
-    """Partitions for a boosting fit over ``n_rows`` rows.
-
-    Boosting runs several small jobs per iteration, one tree at a time; on
-    small inputs fewer, larger partitions cut that per-job cost, while large
-    inputs keep about ``rows_per_partition`` rows per partition.  (A forest
-    grows all its trees in each job and keeps the input's partitions.)
+    Tree learners sample rows by partition and place, so this makes a fit
+    depend on the data and the seed alone, however the input was partitioned.
     """
-    return max(1, -(-n_rows // rows_per_partition))
+    return (rows.withColumn("_order", F.xxhash64(*MODEL_INPUTS, LABEL))
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_order")
+            .sortWithinPartitions("_order", LABEL).drop("_order"))
 
 
 def label_stats(train: DataFrame) -> tuple[int, float]:
@@ -102,19 +100,11 @@ def fit_on_encoded(family: str, params: dict, encoded: DataFrame, n: int, label_
 
 def fit_model(family: str, params: dict, train: DataFrame, drop_nulls: bool = False) -> FittedModel:
     """Fit the encoder and the regressor on ``train``; one PipelineModel holds both."""
+    if family != "ridge":
+        train = in_fixed_order(train)
     encoder = fit_encoder(train, drop_nulls)
     rows = train.dropna(subset=[LABEL])
     encoded = encoder.transform(rows).select(FEATURES_COL, LABEL)
     n, sd = label_stats(rows)
-    if family == "hist_gradient_boosting":
-        encoded = encoded.coalesce(fit_partitions(n))
     reg_model = fit_on_encoded(family, params, encoded, n, sd)
     return FittedModel(family, dict(params), PipelineModel(stages=list(encoder.stages) + [reg_model]))
-
-
-def predict(model, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Score rows with any fitted model producing ``prediction``; keep the named columns."""
-    from countlab.models.encoding import require_inputs
-    require_inputs(rows)
-    scored = model.transform(rows)
-    return scored.select(*keep, F.col("prediction").cast("double").alias("predicted"))

@@ -51,14 +51,17 @@ def _max_version(df: DataFrame | None) -> int:
 
 def record_runs(spark: SparkSession, store: str, comparison_table: DataFrame,
                 n_train_rows: int, run_id: str | None = None) -> str:
-    """Append one row per family of a comparison; versions continue the table's sequence."""
+    """Append one row per family of a comparison; versions continue the table's sequence.
+
+    Each row's id is the returned run id followed by the family.
+    """
     run_id = run_id or uuid.uuid4().hex
     start = _max_version(_read_or_none(spark, f"{store}/runs", "parquet"))
     rows = comparison_table.orderBy(F.col("model_family")).collect()
     families = {r["model_family"]: r for r in rows}
     ordered = [families[f] for f in ("ridge", "random_forest", "hist_gradient_boosting") if f in families]
     ordered += [r for r in rows if r["model_family"] not in {"ridge", "random_forest", "hist_gradient_boosting"}]
-    data = [(run_id, r["model_family"], dict(r["best_params"]), r["cv_mae"], r["test_mae"],
+    data = [(f"{run_id}-{r['model_family']}", r["model_family"], dict(r["best_params"]), r["cv_mae"], r["test_mae"],
              r["test_rmse"], r["test_r2"], int(n_train_rows), start + i + 1)
             for i, r in enumerate(ordered)]
     spark.createDataFrame(data, RUN_SCHEMA).write.mode("append").parquet(f"{store}/runs")

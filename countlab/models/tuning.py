@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from countlab.models import splits
 from countlab.models.encoding import FEATURES_COL, LABEL, fit_encoder
-from countlab.models.fitting import (FAMILIES, GRIDS, FittedModel, fit_model, fit_partitions,
+from countlab.models.fitting import (FAMILIES, GRIDS, FittedModel, fit_model, in_fixed_order,
                                      label_stats, params_as_text, regressor)
 from countlab.models.metrics import metrics_dict
 
@@ -56,12 +56,12 @@ def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
 
     def prepare(i: int):
         fold_train, fold_test = splits.fold_frames(positioned, plan, i)
+        if family != "ridge":
+            fold_train = in_fixed_order(fold_train)
         encoder = fit_encoder(fold_train, drop_nulls)
         tr = encoder.transform(fold_train.dropna(subset=[LABEL])).select(FEATURES_COL, LABEL)
         te = encoder.transform(fold_test).select(FEATURES_COL, LABEL)
         n, sd = label_stats(tr)
-        if family == "hist_gradient_boosting":
-            tr = tr.coalesce(fit_partitions(n))
         tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         te = te.persist(StorageLevel.MEMORY_AND_DISK)
         cached.extend([tr, te])
@@ -131,10 +131,11 @@ def grid_search(train: DataFrame, family: str, grid: list[dict] | None = None, k
     return SearchResult(family, table, folds, best["params"], best["mean_cv_mae"], model)
 
 
-def ridge_time_cv(train: DataFrame, alphas=(0.1, 1.0, 10.0, 100.0), k: int = 5) -> DataFrame:
+def ridge_time_cv(train: DataFrame, alphas=(0.1, 1.0, 10.0, 100.0), k: int = 5,
+                  drop_nulls: bool = False) -> DataFrame:
     """MAE of each ridge penalty on each expanding fold, its mean and the best penalty."""
     grid = [{"alpha": float(a)} for a in alphas]
-    folds = cross_validate(train, "ridge", grid, k)
+    folds = cross_validate(train, "ridge", grid, k, drop_nulls)
     ranked = _rank(folds, grid)
     mean_of = {r["candidate"]: r for r in ranked}
     rows = [(float(r["params"]["alpha"]), int(r["fold"]), int(r["n_train"]), int(r["n_test"]),
@@ -155,7 +156,7 @@ class Comparison:
 
 def compare_models(train: DataFrame, test: DataFrame, grids: dict[str, list[dict]] | None = None,
                    families: list[str] | None = None, k: int = 5,
-                   criterion: str = "test_mae") -> Comparison:
+                   criterion: str = "test_mae", drop_nulls: bool = False) -> Comparison:
     """Tune each family, score its refitted best on the test rows, pick the lowest error.
 
     ``criterion`` is ``test_mae`` (the default) or ``cv_mae``; ties go to the
@@ -165,7 +166,7 @@ def compare_models(train: DataFrame, test: DataFrame, grids: dict[str, list[dict
     families = families or FAMILIES
     searches, metrics, rows = {}, {}, []
     for fam in families:
-        search = grid_search(train, fam, grids[fam], k)
+        search = grid_search(train, fam, grids[fam], k, drop_nulls=drop_nulls)
         scored = search.model.transform(test).select(
             F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
         m = metrics_dict(scored)

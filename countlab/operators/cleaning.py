@@ -16,11 +16,12 @@ def parse_readings(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     """Parse ``van`` as a naive wall-clock timestamp; drop lines without time or count.
 
     Junk text (empty, ``NULL``, ``n/a``, impossible dates) becomes null through
-    ``try_cast`` instead of failing the job under ANSI mode.  Zero, negative and
+    ``try_cast`` instead of failing the job under ANSI mode, and so does year 0.  Zero, negative and
     repeated readings are kept.  ``keep`` names extra columns to carry along.
     """
+    started = F.col("van").try_cast("timestamp_ntz")
     return (lines
             .select("site_id", "richting",
-                    F.col("van").try_cast("timestamp_ntz").alias("van"),
+                    F.when(F.year(started) >= 1, started).alias("van"),
                     F.col("aantal").cast("bigint").alias("aantal"), *(keep or []))
             .dropna(subset=["van", "aantal"]))

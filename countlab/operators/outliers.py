@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from countlab.operators.joins import bounded_broadcast
+from countlab.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +143,9 @@ def flag_outliers(rows: DataFrame, contamination: float = 0.01, value_col: str =
     """Add ``is_outlier`` to every row from one forest over all rows.
 
     Rows with equal values share a flag.  At most ``contamination`` of all rows
-    are flagged (fewer when a group of equal scores straddles the limit);
+    are flagged, the highest scores first and only those above a half, which
+    an isolation forest gives to what stands out.  A value held by more rows
+    than may be flagged in all is common, not an outlier, and takes no share;
     negative values are always flagged and count against that budget.
     """
     key_cols = key_cols or ["site_id", "richting", "timestamp"]
@@ -159,10 +162,13 @@ def flag_outliers(rows: DataFrame, contamination: float = 0.01, value_col: str =
     budget = math.floor(contamination * n_all + 1e-9) - n_neg
     # Distinct values only (bounded by the range of counts): rank them by
     # score, highest first, and keep whole tie groups within the budget.
+    rare = F.col("freq") <= F.lit(budget)
     by_score = Window.orderBy(F.col("score").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    # One row per distinct value: cached so the size check and the join reuse it.
-    flags = (scored.withColumn("above", F.sum("freq").over(by_score))
-             .select("value", (F.col("above") <= F.lit(budget)).alias("flag"))).cache()
+    # One row per distinct value: kept so the size check and the join reuse it.
+    checkpoint_root(rows.sparkSession)
+    flags = (scored.withColumn("above", F.sum(F.when(rare, F.col("freq")).otherwise(0)).over(by_score))
+             .select("value", (rare & (F.col("above") <= F.lit(budget)) & (F.col("score") > 0.5)).alias("flag"))
+             .checkpoint())
     flagged = rows.join(bounded_broadcast(flags), rows[value_col] == flags["value"], "left")
     return (flagged.withColumn("is_outlier", F.coalesce(F.col("flag"), F.col(value_col) < 0, F.lit(False)))
             .drop("value", "flag"))

@@ -118,25 +118,27 @@ def site_seasonality(features: DataFrame) -> DataFrame:
 def _box_stats(totals: DataFrame, keys: list[str]) -> DataFrame:
     # One group holds the dates of one month (of one site): bounded by the span.
     q = F.percentile("total", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = totals.groupBy(*keys).agg(q.alias("q")).select(
-        *keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    fenced = totals.join(bounded_broadcast(stats), keys)
+    stats = totals.groupBy(*keys).agg(q.alias("q"), F.collect_list("total").alias("totals")).select(
+        *keys, "totals", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    lo_fence = F.col("q1") - 1.5 * iqr
-    hi_fence = F.col("q3") + 1.5 * iqr
-    return (fenced.groupBy(*keys, "q1", "median", "q3").agg(
-        F.min(F.when(F.col("total") >= lo_fence, F.col("total"))).alias("lower_whisker"),
-        F.max(F.when(F.col("total") <= hi_fence, F.col("total"))).alias("upper_whisker"),
-        F.count(F.lit(1)).cast("bigint").alias("n_dates"),
-        F.count_if((F.col("total") < lo_fence) | (F.col("total") > hi_fence)).cast("bigint").alias("n_outside"),
-    ).select(*[F.col(k) for k in keys if k != "month"], F.col("month").cast("int").alias("month"),
-             "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_dates", "n_outside"))
+    low, high = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+    outside = F.size(F.filter("totals", lambda t: (t < low) | (t > high)))
+    return stats.select(
+        *[F.col(k) for k in keys if k != "month"], F.col("month").cast("int").alias("month"),
+        "q1", "median", "q3",
+        F.array_min(F.filter("totals", lambda t: t >= low)).alias("lower_whisker"),
+        F.array_max(F.filter("totals", lambda t: t <= high)).alias("upper_whisker"),
+        F.size("totals").cast("bigint").alias("n_dates"), outside.cast("bigint").alias("n_outside"))
+
 
+def approx_monthly_seasonality(features: DataFrame) -> DataFrame:
+    """Quartiles of daily totals per month.
 
-def approx_monthly_seasonality(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles of daily totals per month (rank error 1/accuracy)."""
+    There is one total per date, so even a century leaves few enough for exact
+    quartiles; nothing is gained by a sketch.
+    """
     totals = daily_totals(features).select("month", F.col("total").cast("double").alias("total"))
-    q = F.percentile_approx("total", [0.25, 0.5, 0.75], accuracy)
+    q = F.percentile("total", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return (totals.groupBy("month")
             .agg(q.alias("q"), F.count(F.lit(1)).cast("bigint").alias("n_dates"))
             .select(F.col("month").cast("int").alias("month"), F.col("q")[0].alias("q1"),

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from countlab.models import encoding, explain, registry, scenarios, splits, tuning
-from countlab.models.fitting import (BOOSTED_DEFAULT, FOREST_DEFAULT, FOREST_GRID, RIDGE_DEFAULT,
-                                     RIDGE_GRID, fit_model)
+from countlab.models.fitting import BOOSTED_DEFAULT, FOREST_DEFAULT, RIDGE_DEFAULT, fit_model
 from countlab.models.metrics import regression_metrics as metrics_table
 from countlab.operators import profiles
 from countlab.plans import queries as q
@@ -29,20 +29,7 @@ from countlab.sources.tables import load_table
 log = logging.getLogger(__name__)
 
 KEYS = ["date", "site_id", "gemeente"]
-
-# Grids of the scheduled tuning runs.  Ridge and forest use the full grids.
-# The boosted candidates keep every depth and learning rate of the full grid
-# but stop at 20 and 50 iterations: MLlib schedules a few jobs per boosting
-# iteration, so the full grid's 500-iteration fits over five folds would take
-# hours of scheduling on any table size.  ``countlab.models.fitting.GRIDS``
-# holds the full grid for callers who can afford it.
-TUNING_GRIDS = {
-    "ridge": RIDGE_GRID,
-    "random_forest": FOREST_GRID,
-    "hist_gradient_boosting": [{"learning_rate": lr, "max_depth": depth, "max_iter": it}
-                               for lr in (0.05, 0.1) for depth in (5, 7, None) for it in (20, 50)],
-}
-
+DEFAULTS = {"ridge": RIDGE_DEFAULT, "random_forest": FOREST_DEFAULT, "hist_gradient_boosting": BOOSTED_DEFAULT}
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table, checkpointed (lineage cut) because fits read it repeatedly."""
@@ -55,20 +42,20 @@ def model_store(spark: SparkSession, data_dir: str) -> str:
     return stable_dir(spark, "model-store", data_dir)
 
 
-def complete_rows(daily: DataFrame) -> DataFrame:
-    """Rows whose numeric and flag model inputs are all present (the caller's choice to drop)."""
-    return daily.dropna(subset=encoding.SCALED + encoding.FLAGS)
-
+def split_tables(spark: SparkSession, data_dir: str, drop_nulls: bool = False):
+    """The daily table, the cutoff date, training and test rows.
 
-def split_tables(spark: SparkSession, data_dir: str):
+    Fails if a model input is null, naming the columns; ``drop_nulls`` drops
+    such rows from training and test instead.
+    """
     daily = modelling_table(spark, data_dir)
     cutoff = splits.cutoff_date(daily)
-    labelled = splits.time_split(daily, cutoff)
+    labelled = encoding.check_nulls(splits.time_split(daily, cutoff), drop_nulls)
     return daily, cutoff, splits.train_rows(labelled), splits.test_rows(labelled)
 
 
-def default_model(train: DataFrame):
-    return fit_model("ridge", RIDGE_DEFAULT, complete_rows(train))
+def default_model(train: DataFrame) -> PipelineModel:
+    return fit_model("ridge", RIDGE_DEFAULT, train).model
 
 
 # ---------------------------------------------------------------- end-to-end jobs
@@ -89,10 +76,12 @@ def daily_table_columns() -> list[str]:
 
 def _explanations(train: DataFrame, test: DataFrame, model=None):
     model = model or default_model(train)
-    rows = complete_rows(test)
-    importance = explain.permutation_importance(model.model if hasattr(model, "model") else model, rows)
-    pdp = explain.partial_dependence(model.model if hasattr(model, "model") else model, rows)
-    return importance, pdp
+    return explain.permutation_importance(model, test), explain.partial_dependence(model, test)
+
+
+def output_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where one data folder's output tables stay for later jobs and the dashboard."""
+    return stable_dir(spark, "outputs", data_dir)
 
 
 def write_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,34 +89,29 @@ def write_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     daily, _, train, test = split_tables(spark, data_dir)
     hourly = q.join_weather(spark, data_dir)
     importance, pdp = _explanations(train, test)
-    return outputs.write_outputs(spark, scratch_dir(spark, "outputs"), hourly, daily, importance, pdp)
+    return outputs.write_outputs(spark, output_dir(spark, data_dir), hourly, daily, importance, pdp)
 
 
 def read_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the outputs, then load them as the dashboard does and report what was read."""
-    daily, _, train, test = split_tables(spark, data_dir)
-    root = scratch_dir(spark, "outputs")
-    importance, pdp = _explanations(train, test)
-    outputs.write_outputs(spark, root, q.join_weather(spark, data_dir), daily, importance, pdp)
-    return outputs.read_outputs(spark, root).summary(spark)
+    """Load the tables that ``write_outputs`` left, as the dashboard does, and report what was read."""
+    return outputs.read_outputs(spark, output_dir(spark, data_dir)).summary(spark)
 
 
 def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune all families, record the runs, save the best model, write its explanations."""
     daily, cutoff, train, test = split_tables(spark, data_dir)
-    train_c, test_c = complete_rows(train), complete_rows(test)
     store = model_store(spark, data_dir)
-    comparison = tuning.compare_models(train_c, test_c, TUNING_GRIDS)
-    n_train, n_test = train_c.count(), test_c.count()
+    comparison = tuning.compare_models(train, test)
+    n_train, n_test = train.count(), test.count()
     registry.record_runs(spark, store, comparison.table, n_train)
     best = comparison.searches[comparison.best_family].model
     registry.save_model(spark, store, best.model, comparison.best_family, best.params,
                         comparison.metrics[comparison.best_family], encoding.MODEL_INPUTS,
                         cutoff, n_train, n_test)
     model, _ = registry.load_model(spark, store, "best")
-    importance = explain.permutation_importance(model, test_c)
-    pdp = explain.partial_dependence(model, test_c)
-    outputs.write_outputs(spark, f"{store}/outputs", q.join_weather(spark, data_dir), daily,
+    importance = explain.permutation_importance(model, test)
+    pdp = explain.partial_dependence(model, test)
+    outputs.write_outputs(spark, output_dir(spark, data_dir), q.join_weather(spark, data_dir), daily,
                           importance, pdp)
     return comparison.table
 
@@ -162,10 +146,9 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, test = split_tables(spark, data_dir)
-    train_c, test_c = complete_rows(train), complete_rows(test)
-    encoder = encoding.fit_encoder(train_c)
-    return (encoding.encode_long(encoder, train_c.withColumn("split", F.lit("train")), KEYS + ["split"])
-            .unionByName(encoding.encode_long(encoder, test_c.withColumn("split", F.lit("test")),
+    encoder = encoding.fit_encoder(train)
+    return (encoding.encode_long(encoder, train.withColumn("split", F.lit("train")), KEYS + ["split"])
+            .unionByName(encoding.encode_long(encoder, test.withColumn("split", F.lit("test")),
                                               KEYS + ["split"]))
             .select(*KEYS, "split", "feature", "value"))
 
@@ -173,17 +156,17 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, _ = split_tables(spark, data_dir)
     fitted = default_model(train)
-    reg = fitted.model.stages[-1]
+    reg = fitted.stages[-1]
     rows = [(name, float(c)) for name, c in
-            zip(encoding.encoded_names(fitted.model), reg.coefficients.toArray())]
+            zip(encoding.encoded_names(fitted), reg.coefficients.toArray())]
     rows.append(("intercept", float(reg.intercept)))
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
 def _fit_and_predict(spark, data_dir, family, params) -> DataFrame:
     _, _, train, test = split_tables(spark, data_dir)
-    fitted = fit_model(family, params, complete_rows(train))
-    return fitted.transform(complete_rows(test)).select(
+    fitted = fit_model(family, params, train)
+    return fitted.transform(test).select(
         *KEYS, F.col("count").alias("actual"), F.col("prediction").alias("predicted"))
 
 
@@ -195,63 +178,62 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_predict(spark, data_dir, "hist_gradient_boosting", BOOSTED_DEFAULT)
 
 
-def predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, train, test = split_tables(spark, data_dir)
-    model = default_model(train)
-    rows = complete_rows(test)
-    encoding.require_inputs(rows)
-    return model.transform(rows).select(*KEYS, F.col("count").alias("actual"),
-                                        F.col("prediction").alias("predicted"), "is_weekend")
+def predict(spark: SparkSession, data_dir: str, model: PipelineModel | None = None,
+            drop_nulls: bool = False) -> DataFrame:
+    """Actual and predicted counts of the test rows, by ``model`` or the default ridge."""
+    _, _, train, test = split_tables(spark, data_dir, drop_nulls)
+    return (model or default_model(train)).transform(test).select(
+        *KEYS, F.col("count").alias("actual"), F.col("prediction").alias("predicted"), "is_weekend")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_table(predict(spark, data_dir))
 
 
-def native_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_importance(spark: SparkSession, data_dir: str, family: str = "ridge",
+                      params: dict | None = None) -> DataFrame:
+    """Importance of each encoded input as a model of the family reports it."""
     _, _, train, _ = split_tables(spark, data_dir)
-    return spark.createDataFrame(explain.native_importance(default_model(train)),
-                                 "feature string, importance double")
+    fitted = fit_model(family, params or DEFAULTS[family], train)
+    return spark.createDataFrame(explain.native_importance(fitted), "feature string, importance double")
 
 
 # ---------------------------------------------------------------- tuning
 
 def ridge_time_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, _ = split_tables(spark, data_dir)
-    return tuning.ridge_time_cv(complete_rows(train))
+    return tuning.ridge_time_cv(train)
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid search of the ridge family (its values equal ridge_time_cv's)."""
+def grid_search(spark: SparkSession, data_dir: str, family: str = "ridge") -> DataFrame:
+    """Tune one family over its whole grid (for ridge, the values equal ridge_time_cv's)."""
     _, _, train, _ = split_tables(spark, data_dir)
-    return tuning.grid_search(complete_rows(train), "ridge").table
+    return tuning.grid_search(train, family).table
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, test = split_tables(spark, data_dir)
-    return tuning.compare_models(complete_rows(train), complete_rows(test), TUNING_GRIDS).table
+    return tuning.compare_models(train, test).table
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a training run in a new run table and list it by test error."""
     _, _, train, test = split_tables(spark, data_dir)
-    train_c = complete_rows(train)
     store = model_store(spark, data_dir)
-    comparison = tuning.compare_models(train_c, complete_rows(test), TUNING_GRIDS)
-    registry.record_runs(spark, store, comparison.table, train_c.count())
+    comparison = tuning.compare_models(train, test)
+    registry.record_runs(spark, store, comparison.table, train.count())
     return registry.runs(spark, store)
 
 
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the best family's model as a version and load the best version back."""
     _, cutoff, train, test = split_tables(spark, data_dir)
-    train_c, test_c = complete_rows(train), complete_rows(test)
     store = model_store(spark, data_dir)
-    comparison = tuning.compare_models(train_c, test_c, TUNING_GRIDS)
+    comparison = tuning.compare_models(train, test)
     best = comparison.searches[comparison.best_family].model
     registry.save_model(spark, store, best.model, comparison.best_family, best.params,
                         comparison.metrics[comparison.best_family], encoding.MODEL_INPUTS,
-                        cutoff, train_c.count(), test_c.count())
+                        cutoff, train.count(), test.count())
     _, meta = registry.load_model(spark, store, "best")
     return spark.createDataFrame(
         [(meta["model_name"], meta["version"], meta["features"], meta["cutoff_date"],
@@ -262,14 +244,16 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- explanation
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str,
+                           model: PipelineModel | None = None) -> DataFrame:
     _, _, train, test = split_tables(spark, data_dir)
-    return explain.permutation_importance(default_model(train).model, complete_rows(test))
+    return explain.permutation_importance(model or default_model(train), test)
 
 
-def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_dependence(spark: SparkSession, data_dir: str,
+                       model: PipelineModel | None = None) -> DataFrame:
     _, _, train, test = split_tables(spark, data_dir)
-    return explain.partial_dependence(default_model(train).model, complete_rows(test))
+    return explain.partial_dependence(model or default_model(train), test)
 
 
 def pdp_relative_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,25 +284,26 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scenario_model(spark, daily):
     labelled = splits.time_split(daily, splits.cutoff_date(daily))
-    return default_model(splits.train_rows(labelled)).model
+    return default_model(splits.train_rows(labelled))
 
 
-def scenario_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_prediction(spark: SparkSession, data_dir: str,
+                        model: PipelineModel | None = None) -> DataFrame:
     municipalities, centroids, daily = _scenario_dimensions(spark, data_dir)
-    return scenarios.scenario_prediction(_scenario_model(spark, daily),
+    return scenarios.scenario_prediction(model or _scenario_model(spark, daily),
                                          scenarios.scenario_rows(municipalities, centroids))
 
 
-def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_sweep(spark: SparkSession, data_dir: str,
+                   model: PipelineModel | None = None) -> DataFrame:
     municipalities, centroids, daily = _scenario_dimensions(spark, data_dir)
-    return scenarios.scenario_sweep(_scenario_model(spark, daily),
+    return scenarios.scenario_sweep(model or _scenario_model(spark, daily),
                                     scenarios.scenario_rows(municipalities, centroids))
 
 
-def scenario_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_requests_batch(spark: SparkSession, data_dir: str,
+                            model: PipelineModel | None = None) -> DataFrame:
     municipalities, centroids, daily = _scenario_dimensions(spark, data_dir)
     requests = load_table(spark, data_dir, "whatif_requests")
-    return scenarios.scenario_requests_batch(_scenario_model(spark, daily), requests,
+    return scenarios.scenario_requests_batch(model or _scenario_model(spark, daily), requests,
                                              municipalities, centroids)
-
-

@@ -99,7 +99,9 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str,
     features = hourly_features(kept, regional_weather(spark, data_dir, point))
     hourly_path = f"{output_dir.rstrip('/')}/hourly"
     daily_path = f"{output_dir.rstrip('/')}/daily"
-    features.write.mode("overwrite").partitionBy("year").parquet(hourly_path)
+    # All years are replaced, also those that the data no longer has.
+    (features.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(hourly_path))
     joined.unpersist()
     hourly_back = spark.read.parquet(hourly_path)
     daily = daily_rollup(hourly_back)

@@ -74,13 +74,21 @@ def partial_sums(lines: DataFrame) -> DataFrame:
 def start_incremental_hourly(spark: SparkSession, landing_dir: str, state_dir: str,
                              pattern: str = COUNT_FILE_PATTERN, available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream over ``landing_dir``; its checkpoint and tables live in ``state_dir``."""
+    """Start the stream over ``landing_dir``; its checkpoint and tables live in ``state_dir``.
+
+    A count file is a file of its own, or a folder ``source_file=NAME`` of part
+    files as Spark writes them.
+    """
     paths = _paths(state_dir)
     reader = (spark.readStream.schema(COUNT_FILE).option("header", "false")
-              .option("pathGlobFilter", pattern))
+              .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+              # Late files keep old dates; the checkpoint alone says what was read.
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.csv(landing_dir).withColumn("source_file", F.col("_metadata.file_name"))
+    # The path below the landing folder names a file, so equal names in subfolders stay apart.
+    name = F.regexp_replace(F.regexp_replace("_metadata.file_path", r"^.*/source_file=", ""), r"^.*:/.*/", "")
+    lines = reader.csv(landing_dir).withColumn("source_file", F.regexp_replace(name, "/", "__"))
     writer = (lines.writeStream.foreachBatch(lambda df, _id: process_batch(spark, df, state_dir))
               .option("checkpointLocation", paths["checkpoint"]))
     writer = writer.trigger(availableNow=True) if available_now else writer

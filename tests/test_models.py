@@ -169,3 +169,27 @@ def test_fixed_formula_model_is_usable(daily):
     model = SQLTransformer(statement=FORMULA)
     r = model.transform(daily.limit(1)).first()
     assert r.prediction == pytest.approx(100 + 10 * r.temperature_2m - 4 * r.precipitation)
+
+
+def test_null_inputs_fail_unless_dropped(spark, daily):
+    holed = daily.withColumn("cloud_cover", F.when(F.col("site_id") != "1", F.col("cloud_cover")))
+    with pytest.raises(encoding.NullInputError, match="cloud_cover"):
+        encoding.check_nulls(holed)
+    assert encoding.check_nulls(holed, drop=True).count() == daily.filter("site_id != '1'").count()
+
+
+def test_forest_does_not_depend_on_partitions(daily):
+    params = {"n_estimators": 5, "max_depth": 4, "min_samples_leaf": 5}
+    first, second = ({(r.date, r.site_id): r.prediction for r in
+                      fit_model("random_forest", params, daily.repartition(n)).transform(daily).collect()}
+                     for n in (1, 5))
+    assert first == second
+
+
+def test_each_recorded_row_has_its_own_id(spark, tmp_path):
+    rows = [(family, {"a": "1"}, 1.0, 2.0, 3.0, 0.5) for family in ("ridge", "random_forest")]
+    table = spark.createDataFrame(rows, "model_family string, best_params map<string,string>, cv_mae double, "
+                                        "test_mae double, test_rmse double, test_r2 double")
+    registry.record_runs(spark, f"file://{tmp_path}", table, 10)
+    registry.record_runs(spark, f"file://{tmp_path}", table, 10)
+    assert registry.runs(spark, f"file://{tmp_path}").select("run_id").distinct().count() == 4

@@ -31,6 +31,16 @@ def test_planted_spikes_are_flagged(planted):
     assert per_value.filter("k > 1").count() == 0
 
 
+def test_spikes_stand_out_from_evenly_spread_counts(spark):
+    # Made-up counts: 10,000 spread evenly over 5 to 50, and ten spikes.
+    rows = [("s", "IN", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), 5 + i % 46 if i < 10_000 else 5000)
+            for i in range(10_010)]
+    flagged = flag_outliers(spark.createDataFrame(
+        rows, "site_id string, richting string, timestamp timestamp_ntz, count int"))
+    assert {(r["count"], r["n"]) for r in flagged.filter("is_outlier").groupBy("count")
+            .agg(F.count("*").alias("n")).collect()} == {(5000, 10)}
+
+
 def test_negative_counts_always_flagged(spark, planted):
     neg = spark.createDataFrame([("n", "IN", dt.datetime(2031, 1, 1), -3)],
                                 "site_id string, richting string, timestamp timestamp_ntz, count int")

@@ -25,3 +25,18 @@ def test_prepare_removes_at_most_one_percent_and_keeps_daily_values(spark, data_
     assert joined.filter(F.col("count") > F.col("full_count")).count() == 0
     for c in fixed:
         assert joined.filter(~F.col(c).eqNullSafe(F.col(f"full_{c}"))).count() == 0
+
+
+def test_second_run_replaces_all_years(spark, data_root, tmp_path):
+    source, out = tmp_path / "landed", f"file://{tmp_path}/prepared"
+    source.mkdir()
+    for name in os.listdir(f"{data_root}/sf0.001"):
+        if name.startswith(("counter_sites", "weather_payloads")):
+            os.symlink(f"{data_root}/sf0.001/{name}", source / name)
+    lines = spark.read.parquet(f"{data_root}/sf0.001/counter_readings.parquet")
+    counts = []
+    for files in (lines, lines.filter("source_file < 'data-2021'")):
+        files.write.mode("overwrite").parquet(f"file://{source}/counter_readings.parquet")
+        hourly = prepare(spark, f"file://{source}", out).hourly
+        counts.append({r.year for r in hourly.select("year").distinct().collect()})
+    assert max(counts[0]) > 2021 and max(counts[1]) < 2021

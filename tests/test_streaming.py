@@ -1,5 +1,7 @@
 """The incremental hourly job counts each landed file once across stops and reruns."""
 
+import os
+
 from countlab.operators.cleaning import filter_type, parse_readings
 from countlab.operators.rollup import hourly_rollup
 from countlab.streaming.incremental import run_incremental_hourly
@@ -29,6 +31,7 @@ def test_restart_and_rerun_count_each_file_once(spark, tmp_path):
     land(landing, ["data-2024-01.csv", "data-2024-02.csv"])
     run_incremental_hourly(spark, f"file://{landing}", state)
     land(landing, ["data-2024-03.csv"])
+    os.utime(landing / "data-2024-03.csv", (1_500_000_000, 1_500_000_000))  # landed late, with an old date
     run_incremental_hourly(spark, f"file://{landing}", state)
     result = as_set(run_incremental_hourly(spark, f"file://{landing}", state))
     lines = [tuple(l.split(",")) for f in FILES.values() for l in f]
