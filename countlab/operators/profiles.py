@@ -46,6 +46,34 @@ def filter_selection(rows: DataFrame, years: Sequence[int] | None = None,
     return selected
 
 
+def _network_totals(features: DataFrame, years: Sequence[int] | None, municipality: str | None,
+                    *keys: str) -> DataFrame:
+    """Total count and number of rows per date and ``keys``.
+
+    If the years are yet to be chosen, dates of all years are listed, and those
+    without a row of the municipality have ``n_rows`` 0.
+    """
+    rows = features if years is None else filter_selection(features, years)
+    counted = (F.lit(True) if municipality is None
+               else F.coalesce(F.col("gemeente") == F.lit(municipality), F.lit(False)))
+    return (rows.groupBy(F.to_date("timestamp").alias("date"), *keys)
+            .agg(F.sum(F.when(counted, F.col("count"))).alias("total"), F.count_if(counted).alias("n_rows")))
+
+
+def _yearly_sums(totals: DataFrame, years: Sequence[int] | None, *keys: str) -> DataFrame:
+    """Sums of the network totals per year and ``keys``; by default of the three latest years.
+
+    The years are chosen among these few rows, so the readings are read once.
+    """
+    sums = totals.groupBy(F.year("date").alias("year"), *keys).agg(
+        F.sum("total").alias("total"), F.count("total").alias("n_totals"),
+        F.count_if(F.col("n_rows") > 0).alias("n_dates"))
+    if years is None:
+        age = F.dense_rank().over(Window.orderBy(F.col("year").desc()))
+        sums = sums.filter(F.col("year").isNotNull()).withColumn("age", age).filter(F.col("age") <= 3)
+    return sums.filter(F.col("n_dates") > 0)
+
+
 def hourly_mean_profile(features: DataFrame) -> DataFrame:
     """Mean count per hourly row by (hour, Weekday/Weekend)."""
     return (features.groupBy("hour", _day_type(F.col("is_weekend")).alias("day_type"))
@@ -58,11 +86,11 @@ def hourly_total_profile(features: DataFrame, years: Sequence[int] | None = None
 
     Date-hours without rows are not counted as zero.
     """
-    selected = filter_selection(features, years, municipality)
-    per_date_hour = (selected.groupBy(F.to_date("timestamp").alias("date"), "hour", "is_weekend")
-                     .agg(F.sum("count").alias("total")))
-    return (per_date_hour.groupBy("hour", _day_type(F.col("is_weekend")).alias("day_type"))
-            .agg(F.avg("total").alias("avg_total"), F.count(F.lit(1)).cast("bigint").alias("n_dates")))
+    totals = _network_totals(features, years, municipality, "hour", "is_weekend")
+    return (_yearly_sums(totals, years, "hour", "is_weekend")
+            .groupBy("hour", _day_type(F.col("is_weekend")).alias("day_type"))
+            .agg(F.try_divide(F.sum("total"), F.sum("n_totals")).alias("avg_total"),
+                 F.sum("n_dates").alias("n_dates")))
 
 
 def weekday_mean_profile(features: DataFrame) -> DataFrame:
@@ -83,12 +111,15 @@ def daily_total_profiles(features: DataFrame, years: Sequence[int] | None = None
                          municipality: str | None = None) -> DataFrame:
     """Mean daily network total by day of week and, separately, by month.
 
-    Both groupings come from one grouping-sets aggregate over the per-date totals.
+    Both groupings come from one grouping-sets aggregate over sums of the per-date totals.
     """
-    totals = daily_totals(filter_selection(features, years, municipality))
-    grouped = totals.groupingSets([["day_of_week"], ["month"]], "day_of_week", "month").agg(
-        F.avg("total").alias("avg_daily_total"),
-        F.count(F.lit(1)).cast("bigint").alias("n_dates"),
+    totals = (_network_totals(features, years, municipality)
+              .withColumn("day_of_week", F.weekday("date").cast("int"))
+              .withColumn("month", F.month("date").cast("int")))
+    sums = _yearly_sums(totals, years, "day_of_week", "month")
+    grouped = sums.groupingSets([["day_of_week"], ["month"]], "day_of_week", "month").agg(
+        F.try_divide(F.sum("total"), F.sum("n_totals")).alias("avg_daily_total"),
+        F.sum("n_dates").alias("n_dates"),
         F.grouping_id().alias("gid"))
     return grouped.select(
         F.when(F.col("gid") == 1, F.lit("day_of_week")).otherwise(F.lit("month")).alias("grouping"),
@@ -156,18 +187,22 @@ def busiest_site_heatmap(features: DataFrame) -> DataFrame:
     Ties go to the smallest site id.  The 7 x 24 grid is complete; empty
     cells hold null.
     """
-    totals = features.groupBy("site_id").agg(F.sum("count").alias("total"),
-                                             F.max("gemeente").alias("gemeente"))
-    top = totals.orderBy(F.col("total").desc(), F.col("site_id").asc()).limit(1)
-    site_rows = features.join(F.broadcast(top.select("site_id")), "site_id", "left_semi")
-    cells = site_rows.groupBy("day_of_week", "hour").agg(F.avg("count").alias("avg_count"))
-    grid = (top.select("site_id", "gemeente",
-                       F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_of_week"))
-            .select("site_id", "gemeente", "day_of_week",
-                    F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
-    return (grid.join(cells, ["day_of_week", "hour"], "left")
-            .select("site_id", "gemeente", F.col("day_of_week").cast("int").alias("day_of_week"),
-                    F.col("hour").cast("int").alias("hour"), "avg_count"))
+    def cell(day: F.Column, hour: F.Column, total: F.Column, n: F.Column) -> F.Column:
+        return F.struct(day.cast("int").alias("day_of_week"), hour.cast("int").alias("hour"),
+                        total.cast("bigint").alias("total"), n.cast("bigint").alias("n"))
+
+    # At most 168 cells per site and municipality; the site is chosen among these sums.
+    sums = (features.groupBy("site_id", "gemeente", "day_of_week", "hour")
+            .agg(F.sum("count").alias("total"), F.count("count").alias("n")))
+    cells = F.collect_list(cell(*(F.col(c) for c in ("day_of_week", "hour", "total", "n"))))
+    top = (sums.groupBy("site_id")
+           .agg(F.sum("total").alias("site_total"), F.max("gemeente").alias("gemeente"), cells.alias("cells"))
+           .orderBy(F.col("site_total").desc(), F.col("site_id").asc()).limit(1))
+    empty = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(6)), lambda day: F.transform(
+        F.sequence(F.lit(0), F.lit(23)), lambda hour: cell(day, hour, F.lit(None), F.lit(0)))))
+    return (top.select("site_id", "gemeente", F.inline(F.concat("cells", empty)))
+            .groupBy("site_id", "gemeente", "day_of_week", "hour")
+            .agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_count")))
 
 
 DEFAULT_COMPARISON_RANGE = (dt.datetime(2019, 4, 1), dt.datetime(2022, 4, 1))

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from countlab.operators.cleaning import filter_type, parse_readings
-from countlab.operators.features import hourly_features
+from countlab.operators.features import calendar_features, hourly_features
 from countlab.operators.joins import join_sites, unknown_site_rows
 from countlab.operators.outliers import drop_outliers, flag_outliers
 from countlab.operators.rollup import daily_rollup, hourly_rollup
@@ -56,6 +56,11 @@ def joined_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_sites(hourly_of(spark, data_dir), site_list(spark, data_dir))
 
 
+def hourly_traffic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rows with site and calendar columns, for queries that need no weather."""
+    return calendar_features(joined_hourly(spark, data_dir))
+
+
 def hourly_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly feature table, outliers kept."""
     return hourly_features(joined_hourly(spark, data_dir), regional_weather(spark, data_dir))

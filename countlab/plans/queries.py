@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from countlab.operators import cleaning, features as feat, joins, outliers, profiles, rollup
-from countlab.plans.prepare import (daily_table, hourly_feature_table, hourly_of, joined_hourly,
-                                    landed_lines, regional_weather, site_list)
+from countlab.plans.prepare import (daily_table, hourly_feature_table, hourly_of, hourly_traffic_table,
+                                    joined_hourly, landed_lines, regional_weather, site_list)
 from countlab.sources import coverage, counts, weather
 from countlab.session import checkpoint_root
 from countlab.sources.tables import load_table
@@ -160,39 +160,39 @@ def filter_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_mean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.hourly_mean_profile(hourly_feature_table(spark, data_dir))
+    return profiles.hourly_mean_profile(hourly_traffic_table(spark, data_dir))
 
 
 def hourly_total_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.hourly_total_profile(hourly_feature_table(spark, data_dir))
+    return profiles.hourly_total_profile(hourly_traffic_table(spark, data_dir))
 
 
 def weekday_mean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.weekday_mean_profile(hourly_feature_table(spark, data_dir))
+    return profiles.weekday_mean_profile(hourly_traffic_table(spark, data_dir))
 
 
 def daily_total_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.daily_total_profiles(hourly_feature_table(spark, data_dir))
+    return profiles.daily_total_profiles(hourly_traffic_table(spark, data_dir))
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.monthly_seasonality(hourly_feature_table(spark, data_dir))
+    return profiles.monthly_seasonality(hourly_traffic_table(spark, data_dir))
 
 
 def approx_monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.approx_monthly_seasonality(hourly_feature_table(spark, data_dir))
+    return profiles.approx_monthly_seasonality(hourly_traffic_table(spark, data_dir))
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.yearly_totals(hourly_feature_table(spark, data_dir))
+    return profiles.yearly_totals(hourly_traffic_table(spark, data_dir))
 
 
 def busiest_site_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.busiest_site_heatmap(hourly_feature_table(spark, data_dir))
+    return profiles.busiest_site_heatmap(hourly_traffic_table(spark, data_dir))
 
 
 def year_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.year_month_comparison(hourly_feature_table(spark, data_dir))
+    return profiles.year_month_comparison(hourly_traffic_table(spark, data_dir))
 
 
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def municipality_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.dimension_values(hourly_feature_table(spark, data_dir))
+    return profiles.dimension_values(hourly_traffic_table(spark, data_dir))
 
 
 def observed_weather_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,11 +212,11 @@ def observed_weather_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.top_municipalities(hourly_feature_table(spark, data_dir))
+    return profiles.top_municipalities(hourly_traffic_table(spark, data_dir))
 
 
 def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.top_sites(hourly_feature_table(spark, data_dir))
+    return profiles.top_sites(hourly_traffic_table(spark, data_dir))
 
 
 def site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +232,9 @@ def direction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly count per site, hour of day and day type."""
-    return profiles.site_hourly_profile(hourly_feature_table(spark, data_dir))
+    return profiles.site_hourly_profile(hourly_traffic_table(spark, data_dir))
 
 
 def site_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of each site's daily totals per calendar month."""
-    return profiles.site_seasonality(hourly_feature_table(spark, data_dir))
+    return profiles.site_seasonality(hourly_traffic_table(spark, data_dir))

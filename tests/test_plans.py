@@ -30,6 +30,15 @@ def test_scan_prunes_columns(spark, data_root):
     assert "EqualTo(voertuig_type,FIETSERS)" in plan
 
 
+@pytest.mark.parametrize("name", ["busiest_site_heatmap", "hourly_total_profile", "daily_total_profiles"])
+def test_profiles_read_the_readings_once_and_no_weather(spark, data_root, name):
+    df = getattr(queries, name)(spark, f"{data_root}/sf0.001")
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    relations = [line for line in optimized.splitlines() if "Relation [" in line]
+    assert sum("source_file" in line for line in relations) == 1
+    assert not any("payload_id" in line for line in relations)
+
+
 def test_explanations_do_not_depend_on_partitioning(spark):
     from pyspark.ml.feature import SQLTransformer
     model = SQLTransformer(statement=FORMULA)

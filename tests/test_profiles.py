@@ -6,6 +6,7 @@ import pytest
 
 from countlab.operators import profiles
 from countlab.operators.cleaning import parse_readings
+from countlab.operators.features import calendar_features
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +30,27 @@ def test_year_zero_is_no_time(spark):
     rows = [("1", "IN", t, 1) for t in ("0000-01-01 00:00:00", "0000-00-00 00:00:00", "2024-01-01 00:00:00")]
     lines = spark.createDataFrame(rows, "site_id string, richting string, van string, aantal bigint")
     assert [r.van for r in parse_readings(lines).collect()] == [dt.datetime(2024, 1, 1)]
+
+
+HOURLY = "site_id string, gemeente string, timestamp timestamp_ntz, count int"
+
+
+def test_latest_years_are_those_of_all_municipalities(spark):
+    rows = [("1", "A", dt.datetime(2020, 1, 1, 5), 1), ("1", "A", dt.datetime(2023, 1, 1, 5), 7),
+            ("1", "A", dt.datetime(2023, 1, 8, 5), 8), ("2", "B", dt.datetime(2021, 1, 1, 5), 20),
+            ("2", "B", dt.datetime(2022, 1, 1, 5), 30), ("2", None, dt.datetime(2023, 1, 1, 5), 40)]
+    hourly = calendar_features(spark.createDataFrame(rows, HOURLY))
+    assert [tuple(r) for r in profiles.hourly_total_profile(hourly, municipality="A").collect()] == [
+        (5, "Weekend", 7.5, 2)]
+    assert {tuple(r) for r in profiles.hourly_total_profile(hourly).collect()} == {
+        (5, "Weekday", 20.0, 1), (5, "Weekend", (30 + 47 + 8) / 3, 3)}
+    assert {tuple(r) for r in profiles.daily_total_profiles(hourly, years=[2020, 2023], municipality="A").collect()
+            } == {("day_of_week", 2, 1.0, 1), ("day_of_week", 6, 7.5, 2), ("month", 1, 16 / 3, 3)}
+
+
+def test_heatmap_has_every_cell_of_the_busiest_site(spark):
+    rows = [("1", "A", dt.datetime(2024, 1, 1, 3), 4), ("1", "A", dt.datetime(2024, 1, 8, 3), 6),
+            ("1", "A", dt.datetime(2024, 1, 9, 3), None), ("2", "B", dt.datetime(2024, 1, 1, 3), 9)]
+    cells = profiles.busiest_site_heatmap(calendar_features(spark.createDataFrame(rows, HOURLY))).collect()
+    assert len({(r.day_of_week, r.hour) for r in cells}) == len(cells) == 7 * 24
+    assert [tuple(r) for r in cells if r.avg_count is not None] == [("1", "A", 0, 3, 5.0)]
