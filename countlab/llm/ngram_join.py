@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from countlab.llm.components import connected_components
-from countlab.llm.staging import broadcast_if_small, staged
+from countlab.llm.staging import broadcast_if_small, small_batches, staged
 from countlab.llm.textual import shingle_sets, slices
 
 PERCENT = 80
@@ -68,7 +68,9 @@ def long_lists(texts: DataFrame, size: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     counts = (texts.mapInArrow(_frequent(size), "shingle long, documents long")
               .groupBy("shingle").agg(F.sum("documents").alias("documents"))
               .where(F.col("documents") >= LONG_LIST_DOCUMENTS)
-              .orderBy(F.desc("documents"), "shingle").limit(LONG_LISTS).toArrow())
+              .orderBy(F.desc("documents"), "shingle").limit(LONG_LISTS))
+    with small_batches(texts.sparkSession):
+        counts = counts.toArrow()
     shingles = counts["shingle"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], counts["documents"].to_numpy()[order]
