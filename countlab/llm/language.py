@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from countlab.llm.ftrl import FtrlModel, probabilities
+from countlab.llm.staging import small_batches
 from countlab.llm.textual import text_chunks
 
 FEATURES = 1 << 14
@@ -108,7 +109,9 @@ def train(documents: DataFrame, text_column: str = "text", language_column: str
     if not sizes:
         return None
     frequencies = (rows.select("text").mapInArrow(_document_frequencies, "feature long, documents long")
-                   .groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow())
+                   .groupBy("feature").agg(F.sum("documents").alias("documents")))
+    with small_batches(documents.sparkSession):
+        frequencies = frequencies.toArrow()
     found, documents_with = frequencies["feature"].to_numpy(), frequencies["documents"].to_numpy()
     total = documents_with[found == -1].sum()
     idf = np.full(FEATURES, np.log(1.0 + total) + 1)
@@ -118,8 +121,9 @@ def train(documents: DataFrame, text_column: str = "text", language_column: str
     order = F.xxhash64("text")
     sample = (rows.where("language is not null and text is not null").withColumn("order", order)
               .where(F.pmod("order", F.lit(1 << 20)) < F.lit(1 << 20) * share[F.col("language")])
-              .mapInArrow(_sample_features, "order long, language string, features array<int>, counts array<int>")
-              .toArrow())
+              .mapInArrow(_sample_features, "order long, language string, features array<int>, counts array<int>"))
+    with small_batches(documents.sparkSession):
+        sample = sample.toArrow()
     languages = sorted(sizes)
     order = np.argsort(sample["order"].to_numpy(), kind="stable")
     target = np.eye(len(languages))[[languages.index(x) for x in sample["language"].to_pylist()]]

@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from countlab.session import scratch_dir
 
 
-# Whole texts are long, and a task holds several copies of the batch that it sends to Python.
-BATCH_ROWS = 1000
+# Texts are long, and a task holds several copies of the batch that it sends to Python.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
+           "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Jobs started inside send rows to Python in batches of ``BATCH_ROWS``."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, BATCH_ROWS)
+    """Jobs started inside send rows to Python in batches of the sizes in ``BATCHES``."""
+    before = {setting: spark.conf.get(setting) for setting in BATCHES}
+    for setting, size in BATCHES.items():
+        spark.conf.set(setting, size)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for setting, size in before.items():
+            spark.conf.set(setting, size)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
