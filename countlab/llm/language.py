@@ -173,7 +173,8 @@ def identify(text: Column, model: LanguageModel | None) -> Column:
     A null text, or one without a letter, is undetermined (``und``, score 0),
     as is every text if there was nothing to learn from.
     """
-    return F.arrow_udf(_predict(model), "language string, score double")(text)
+    # Were it deterministic, a filter on the result would make Spark compute it twice.
+    return F.arrow_udf(_predict(model), "language string, score double").asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
