@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 CYCLISTS = "FIETSERS"
 
@@ -12,16 +12,20 @@ def filter_type(lines: DataFrame, road_user_type: str = CYCLISTS) -> DataFrame:
     return lines.filter(F.col("voertuig_type") == F.lit(road_user_type))
 
 
+def start_time(text: Column) -> Column:
+    """Naive wall-clock time of a text; null for junk, impossible dates and year 0."""
+    started = text.try_cast("timestamp_ntz")
+    return F.when(F.year(started) >= 1, started)
+
+
 def parse_readings(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse ``van`` as a naive wall-clock timestamp; drop lines without time or count.
 
-    Junk text (empty, ``NULL``, ``n/a``, impossible dates) becomes null through
-    ``try_cast`` instead of failing the job under ANSI mode, and so does year 0.  Zero, negative and
-    repeated readings are kept.  ``keep`` names extra columns to carry along.
+    Junk text (empty, ``NULL``, ``n/a``, impossible dates) counts as no time instead of failing
+    the job.  Zero, negative and repeated readings are kept.  ``keep`` names extra columns to carry along.
     """
-    started = F.col("van").try_cast("timestamp_ntz")
     return (lines
             .select("site_id", "richting",
-                    F.when(F.year(started) >= 1, started).alias("van"),
+                    start_time(F.col("van")).alias("van"),
                     F.col("aantal").cast("bigint").alias("aantal"), *(keep or []))
             .dropna(subset=["van", "aantal"]))

@@ -13,11 +13,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countlab.operators import cleaning, features as feat, joins, outliers, profiles, rollup
+from countlab.operators import cleaning, features as feat, joins, outliers, profiles, quality, rollup
 from countlab.plans.prepare import (daily_table, hourly_feature_table, hourly_of, hourly_traffic_table,
                                     joined_hourly, landed_lines, regional_weather, site_list)
 from countlab.sources import coverage, counts, weather
-from countlab.session import checkpoint_root
+from countlab.session import checkpoint_root, scratch_dir
 from countlab.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,19 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_readings(cleaning.filter_type(landed_lines(spark, data_dir)))
 
 
+def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline hours of every counter and date, to tell zero traffic from missing data."""
+    return quality.site_coverage(parse_readings(spark, data_dir))
+
+
+def audit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty lines per landed file; the lines are set aside in a new scratch folder."""
+    path = scratch_dir(spark, "audit")
+    log.info("faulty and clean lines go to %s", path)
+    return quality.audit_readings(load_table(spark, data_dir, "counter_readings"),
+                                  load_table(spark, data_dir, "counter_sites"), path)
+
+
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cyclist counts per site, direction and wall-clock hour."""
     return hourly_of(spark, data_dir)
