@@ -1,10 +1,12 @@
 """Find benchmark passages in documents, allowing for small edits.
 
-Each benchmark item is cut into overlapping passages.  By the q-gram lemma, a
-text region within k edits of a passage of length L shares at least
+Each benchmark item is cut into overlapping passages, so close together that
+every quote of ``QUOTE_BYTES`` holds a whole one.  By the q-gram lemma, a text
+region within k edits of a passage of length L shares at least
 L - q + 1 - k * q of its q-grams, all near one diagonal.  Shared q-grams are
-counted in overlapping bands of diagonals; bands that reach the bound are
-verified by an alignment that stays inside the band.
+counted in overlapping bands of diagonals, first for whole items, then for the
+passages of those that reach the bound; what is left is verified by an
+alignment that stays inside the band.
 """
 
 from __future__ import annotations
@@ -19,14 +21,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from countlab.llm.textual import LOWER, WHITE_SPACE, mix, text_chunks
 
 GRAM = 8
-PASSAGE_BYTES = 120
+PASSAGE_BYTES = 60
+STRIDE = 10
+# Every quote of this length is found, wherever it was cut from an item.
+QUOTE_BYTES = PASSAGE_BYTES + STRIDE - 1
 EDIT_SHARE = 0.1
-# Shorter items are everyday phrases rather than signs of a leak.
-LEAST_BYTES = 40
+# Shorter items must be quoted word for word: an edit could make another phrase of them.
+EDITED_BYTES = 40
+# Still shorter items are everyday phrases rather than signs of a leak.
+LEAST_BYTES = 20
 # Benchmark text searched in one pass over the documents; more takes more passes.
 PASS_BYTES = 16_000_000
 FOLD = np.where(WHITE_SPACE, 32, LOWER).astype(np.uint8)
 FILTER_BITS = 22
+COUNTER_BITS = 20
 
 
 class Passages(NamedTuple):
@@ -37,8 +45,8 @@ class Passages(NamedTuple):
     text: np.ndarray
     grams: np.ndarray    # sorted distinct q-grams
     first: np.ndarray    # first posting of each q-gram, with a last end
-    passage: np.ndarray  # postings: passage and place in it
-    place: np.ndarray
+    place: np.ndarray    # postings: place in ``text``, and first passage of the item there
+    head: np.ndarray
     present: np.ndarray  # filter over hashed q-grams
 
 
@@ -52,30 +60,31 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 def cut_passages(texts: list[str]) -> Passages:
     """Index the passages of the items; items under ``LEAST_BYTES`` have none."""
-    data, items, starts, lengths, base = [], [], [], [], 0
+    data, items, starts, lengths, places, heads, base = [], [], [], [], [], [], 0
     for number, text in enumerate(texts):
         folded = FOLD[np.frombuffer(text.strip().encode(), dtype=np.uint8)]
         if len(folded) < LEAST_BYTES:
             continue
+        places.append(np.arange(base, base + len(folded) - GRAM + 1))
+        heads.append(np.full(len(places[-1]), len(starts)))
         last = max(len(folded) - PASSAGE_BYTES, 0)
-        for start in sorted({*range(0, last, PASSAGE_BYTES // 2), last}):
+        for start in (*range(0, last, STRIDE), last):
             items.append(number)
             starts.append(base + start)
             lengths.append(min(PASSAGE_BYTES, len(folded)))
         data.append(folded)
         base += len(folded)
     starts, lengths = np.array(starts, dtype=np.int64), np.array(lengths, dtype=np.int64)
-    text = np.concatenate(data) if data else np.empty(0, dtype=np.uint8)
-    counts = np.maximum(lengths - GRAM + 1, 0)
-    passage = np.repeat(np.arange(len(starts)), counts)
-    place = np.arange(len(passage)) - np.repeat(np.cumsum(counts) - counts, counts)
-    found = _grams(text)[starts[passage] + place] if len(text) else np.empty(0, dtype=np.uint64)
+    text, place, head = (np.concatenate(x) if x else np.empty(0, dtype=kind)
+                         for x, kind in ((data, np.uint8), (places, np.int64), (heads, np.int64)))
+    found = _grams(text)[place] if len(text) else np.empty(0, dtype=np.uint64)
     order = np.argsort(found, kind="stable")
     grams, first = np.unique(found[order], return_index=True)
     present = np.zeros(1 << FILTER_BITS, dtype=bool)
     present[mix(grams) >> np.uint64(64 - FILTER_BITS)] = True
-    return Passages(np.array(items, dtype=np.int64), starts, lengths, (lengths * EDIT_SHARE).astype(np.int64),
-                    text, grams, np.append(first, len(found)), passage[order], place[order], present)
+    edits = np.where(lengths < EDITED_BYTES, 0, lengths * EDIT_SHARE).astype(np.int64)
+    return Passages(np.array(items, dtype=np.int64), starts, lengths, edits,
+                    text, grams, np.append(first, len(found)), place[order], head[order], present)
 
 
 def find_passages(data: np.ndarray, offsets: np.ndarray, known: Passages
@@ -93,20 +102,30 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, known: Passages
     hits, at, rows = hits[keep], at[keep], rows[keep]
     counts = known.first[at + 1] - known.first[at]
     posting = np.repeat(known.first[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    passage, hit = known.passage[posting], np.repeat(np.arange(len(hits)), counts)
+    place, head, hit = known.place[posting], known.head[posting], np.repeat(np.arange(len(hits)), counts)
     # Bands are twice as wide as the edit budget and overlap by half, so every
     # alignment within the budget lies inside one of them.
-    width = known.edits[passage]
-    diagonal = hits[hit] - known.place[posting] + PASSAGE_BYTES
-    band = diagonal // width
-    key = (rows[hit] * len(known.starts) + passage) * (1 << 32) + band
+    least = known.lengths - GRAM + 1 - known.edits * GRAM
+    width = np.maximum(known.edits, 1)
+    band = (hits[hit] - place + len(known.text)) // width[head]
+    # Passages share no more than their item does.  Counters that several items
+    # happen to use only let more through.
+    counter = (mix(head.astype(np.uint64)) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64) + band
+    shared = np.bincount(counter & ((1 << COUNTER_BITS) - 1), minlength=1 << COUNTER_BITS)
+    beside = shared + np.maximum(np.roll(shared, 1), np.roll(shared, -1))
+    keep = beside[counter & ((1 << COUNTER_BITS) - 1)] >= least[head]
+    place, head, band, row = place[keep], head[keep], band[keep], rows[hit[keep]]
+    # Every passage that holds the q-gram at this place.
+    low = np.maximum(np.searchsorted(known.starts, place + GRAM - known.lengths[head]), head)
+    counts = np.searchsorted(known.starts, place, side="right") - low
+    passage = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    pairs, pair = np.unique(np.repeat(row, counts) * len(known.starts) + passage, return_inverse=True)
+    key = pair * (1 << 32) + np.repeat(band, counts)
     key, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)
-    passage = (key >> 32) % len(known.starts)
-    length, edits = known.lengths[passage], known.edits[passage]
-    keep = shared >= length - GRAM + 1 - edits * GRAM
-    key, passage = key[keep], passage[keep]
-    row = (key >> 32) // len(known.starts)
-    start = (key & 0xFFFFFFFF) * known.edits[passage] - PASSAGE_BYTES
+    row, passage = np.divmod(pairs[key >> 32], len(known.starts))
+    keep = shared >= least[passage]
+    key, row, passage = key[keep], row[keep], passage[keep]
+    start = (key & 0xFFFFFFFF) * width[passage] - len(known.text) + known.starts[passage]
     needed = np.concatenate([_align(data, offsets, known, row[k:k + 2000], passage[k:k + 2000], start[k:k + 2000])
                              for k in range(0, len(key), 2000)]) if len(key) else np.empty(0, dtype=np.int64)
     close = needed <= known.edits[passage]
@@ -115,21 +134,33 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, known: Passages
 
 def _align(data: np.ndarray, offsets: np.ndarray, known: Passages, row: np.ndarray, passage: np.ndarray,
            start: np.ndarray) -> np.ndarray:
-    """Least edits that turn each passage into some region inside its band of diagonals."""
-    length = known.lengths[passage]
-    steps = np.arange(2 * int(known.edits[passage].max()) + 1)
-    cost = np.where(steps <= 2 * known.edits[passage][:, None], 0, PASSAGE_BYTES)
+    """Least edits that turn each passage into some region inside its band of diagonals.
+
+    Where that exceeds the passage's budget, some larger number than the budget.
+    """
+    length, edits = known.lengths[passage], known.edits[passage]
+    steps = np.arange(2 * int(edits.max()) + 1)
+    cost = np.where(steps <= 2 * edits[:, None], 0, PASSAGE_BYTES)
     low, high = offsets[row][:, None], offsets[row + 1][:, None]
-    result = np.full(len(row), PASSAGE_BYTES)
+    first = known.starts[passage]
+    result, left = np.full(len(row), PASSAGE_BYTES), np.arange(len(row))
     for i in range(int(length.max())):
+        if i % 8 == 7:
+            # Costs never fall from letter to letter, so these can't come back under the budget.
+            within = (cost.min(axis=1) <= edits) & (length > i)
+            cost, low, high, first, start, length, edits, left = (
+                x[within] for x in (cost, low, high, first, start, length, edits, left))
+            if not len(left):
+                break
         at = start[:, None] + i + steps
         inside = (at >= low) & (at < high)
-        letter = known.text[np.minimum(known.starts[passage] + i, len(known.text) - 1)][:, None]
+        letter = known.text[np.minimum(first + i, len(known.text) - 1)][:, None]
         same = inside & (data[np.clip(at, 0, len(data) - 1)] == letter)
         moved = cost + ~same
         moved[:, :-1] = np.minimum(moved[:, :-1], cost[:, 1:] + 1)
         cost = np.minimum.accumulate(moved - steps, axis=1) + steps
-        result = np.where(length == i + 1, cost.min(axis=1), result)
+        done = length == i + 1
+        result[left[done]] = cost[done].min(axis=1)
     return result
 
 
@@ -165,8 +196,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     id, ``passages_found`` of the item's ``passages`` and the ``edits`` in those
     found.  Letter case of A-Z and kinds of white space don't matter.
 
-    Null and empty texts hold nothing; null, empty and very short items are
-    not searched.  Repeated documents and repeated items are each reported.
+    Every quote of at least ``QUOTE_BYTES`` is found, and every shorter item that
+    is quoted whole.  Items under ``EDITED_BYTES`` must be quoted without edits,
+    and those under ``LEAST_BYTES`` are everyday phrases and not searched.
+
+    Null and empty texts hold nothing; null and empty items are not searched.  Repeated documents and repeated items are each reported.
     Rows with a null id are searched like any other.
     """
     spark = documents.sparkSession
