@@ -18,8 +18,14 @@ from countlab.session import scratch_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of no determinable language; fill in missing languages."""
-    found = docs.withColumn("lang_found", identify(F.col("text"), train(docs)).language)
+    """Drop texts of no determinable language; fill in missing languages.
+
+    Without any labelled text to learn from, texts with a letter stay as they are.
+    """
+    model = train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("lang_found", identify(F.col("text"), model).language)
     return (found.where(F.col("lang_found") != UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_found")).select(*docs.columns))
 
