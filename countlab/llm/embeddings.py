@@ -2,9 +2,11 @@
 
 Each pass draws random hyperplanes and sorts the vectors by the bits that say
 on which side of each they lie; similar vectors tend to stand close together.
-Every vector is compared with the next ``WINDOW`` in that order.  The number of
-passes follows from the number of vectors, so that a pair at the threshold is
-found with the same chance at any size.  Links found join vectors into
+Every vector is compared with those in a window around it.  How many leading
+bits it shares with the ends of its window tells how likely the pass was to find
+a neighbour at the threshold.  Vectors go through more passes, with wider
+windows, until that chance is high enough for each, so it holds at any size and
+where many vectors lie close together.  Links found join vectors into
 components; inside a component all links are then counted exactly, in blocks.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +26,55 @@ from countlab.llm.staging import staged
 
 COSINE = 0.9
 WINDOW = 32
+WIDEST_WINDOW = 1024
+# So few vectors are compared each with each once they have gone through a first round.
+LAST_ROWS = 4096
 HASH_BITS = 48
 FOUND = 0.97
+# A vector at the rim of a dense region overrates its passes: those that part it from the region
+# leave few vectors around it, but part it from its neighbours there too.
+MARGIN = 2
 PASSES_AT_ONCE = 8
 BLOCK_ROWS = 1024
 
 
-def passes_needed(vectors: int, cosine: float = COSINE, window: int = WINDOW, found: float = FOUND) -> int:
-    """Passes that find a pair at the threshold with chance ``found``.
+def _planes(number: int, size: int) -> np.ndarray:
+    return np.random.default_rng(number).standard_normal((size, HASH_BITS))
 
-    Two vectors end up within a window if they agree on about as many leading
-    bits as it takes to tell that many vectors apart.
+
+def _agreement(vectors: np.ndarray, which: np.ndarray, cosine: float) -> np.ndarray:
+    """Chance that a neighbour at the threshold lies on the same side of the first 0, 1, 2... planes.
+
+    The farther a vector is from a plane, the less likely the plane parts the two.
     """
-    agree = 1 - math.acos(cosine) / math.pi
-    chance = agree ** max(math.log2(max(vectors, 2) / window), 1)
-    return math.ceil(math.log(1 - found) / math.log(1 - chance))
+    at = np.linspace(0, 6, 601)
+    same_side = [NormalDist().cdf(x) for x in at]
+    chance = np.ones((len(vectors), HASH_BITS + 1), dtype=np.float32)
+    for k in np.unique(which):
+        own = which == k
+        reach = np.abs(vectors[own] @ _planes(k, vectors.shape[1])) * cosine / math.sqrt(max(1 - cosine ** 2, 1e-12))
+        chance[own, 1:] = np.cumprod(np.interp(reach, at, same_side), axis=1)
+    return chance
+
+
+def _missed(order: np.ndarray, which: np.ndarray, agreement: np.ndarray, linked: np.ndarray, window: int) -> np.ndarray:
+    """Logarithm of the chance that a pass missed a neighbour at the threshold, for each sorted row.
+
+    ``linked`` tells which rows link with the one ``window`` after them.  A
+    neighbour outside the window shares no more leading bits than the window's
+    end does.  If that end is a link itself, the vectors around are of one group,
+    which many other links hold together.
+    """
+    rows = np.arange(len(order))
+    shared = np.zeros(len(order), dtype=np.int64)
+    for step in (window, -window):
+        # Beyond the first and last row, other tasks may hold more rows of the pass.
+        end = np.clip(rows + step, np.searchsorted(which, which), np.searchsorted(which, which, side="right") - 1)
+        bits = HASH_BITS + 1 - np.frexp((order ^ order[end]).astype(np.float64))[1]
+        joined = np.zeros(len(order), dtype=bool)
+        joined[slice(None, len(linked)) if step > 0 else slice(len(order) - len(linked), None)] = linked
+        shared = np.maximum(shared, np.where(joined, 0, bits))
+    return np.log(np.maximum(1 - agreement[rows, np.minimum(shared, HASH_BITS)].astype(np.float64), 1e-9))
 
 
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +107,7 @@ def _hashes(passes: range) -> Callable:
                 continue
             vectors = _matrix(batch.column("unit"))
             for k in passes:
-                planes = np.random.default_rng(k).standard_normal((vectors.shape[1], HASH_BITS))
-                order = (vectors @ planes > 0) @ (1 << np.arange(HASH_BITS)[::-1])
+                order = (vectors @ _planes(k, vectors.shape[1]) > 0) @ (1 << np.arange(HASH_BITS)[::-1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(order), k, dtype=np.int32)), pa.array(order.astype(np.int64)),
                      batch.column("node"), batch.column("unit")], ["pass", "order", "node", "unit"])
@@ -81,6 +117,7 @@ def _hashes(passes: range) -> Callable:
 def _neighbours(cosine: float, window: int) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, which, vectors = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32), None
+        seen, linked = [], [np.empty(0, dtype=bool)]
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -88,6 +125,8 @@ def _neighbours(cosine: float, window: int) -> Callable:
             nodes = np.append(nodes, batch.column("node").to_numpy())
             which = np.append(which, batch.column("pass").to_numpy())
             vectors = new if vectors is None else np.concatenate([vectors, new])
+            seen.append([*(batch.column(c).to_numpy() for c in ("node", "order", "pass")),
+                         _agreement(new, batch.column("pass").to_numpy(), cosine)])
             left, right = [], []
             for step in range(1, min(window, len(nodes) - 1) + 1):
                 first = max(old - step, 0)
@@ -95,9 +134,16 @@ def _neighbours(cosine: float, window: int) -> Callable:
                 close = (np.einsum("ij,ij->i", vectors[a], vectors[b]) >= cosine) & (which[a] == which[b])
                 left.append(nodes[a][close])
                 right.append(nodes[b][close])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x or [nodes[:0]])) for x in (left, right)],
-                                             ["a", "b"])
+                if step == window:
+                    linked.append(close)
+            a, b = (pa.array(np.concatenate(x or [nodes[:0]])) for x in (left, right))
+            yield pa.RecordBatch.from_arrays([a, b, pa.nulls(len(a), pa.float64())], ["a", "b", "missed"])
             nodes, which, vectors = nodes[-window:], which[-window:], vectors[-window:]
+        if seen:
+            node, order, which, agreement = (np.concatenate(x) for x in zip(*seen))
+            missed = _missed(order, which, agreement, np.concatenate(linked), window)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.nulls(len(node), pa.int64()), pa.array(missed)],
+                                             ["a", "b", "missed"])
     return compare
 
 
@@ -135,6 +181,32 @@ def _counts(found: list[tuple[int, int]]) -> pa.RecordBatch:
                                       ["node", "links"])
 
 
+def _links(nodes: DataFrame, cosine: float, window: int, found: float) -> DataFrame:
+    """Pairs of close vectors, from as many passes as each vector needs."""
+    spark = nodes.sparkSession
+    open_nodes, links, first = nodes.select("node", "unit", F.lit(0.0).alias("missed")), None, 0
+    while (count := open_nodes.count()) > 1 or links is None:
+        last = first > 0 and count <= LAST_ROWS
+        passes = range(first, first + (1 if last else PASSES_AT_ONCE))
+        window = count if last else window
+        hashed = open_nodes.select("node", "unit").mapInArrow(
+            _hashes(passes), "pass int, order long, node long, unit array<double>")
+        # Tasks hold many windows each, since none reaches into the next task.
+        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), count * len(passes) // (8 * window) + 1)
+        dealt = hashed.repartition(1) if last else hashed.repartitionByRange(tasks, "pass", "order")
+        seen = staged(dealt.sortWithinPartitions("pass", "order", "node")
+                      .mapInArrow(_neighbours(cosine, window), "a long, b long, missed double"), "near-vectors")
+        near = seen.where("b is not null").select("a", "b").distinct()
+        links = near if links is None else links.union(near)
+        if last:
+            break
+        missed = seen.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("missed").alias("more"))
+        open_nodes = staged(open_nodes.join(missed, "node").withColumn("missed", F.col("missed") + F.col("more"))
+                            .where(F.col("missed") > MARGIN * math.log(1 - found)).drop("more"), "open-vectors")
+        first, window = passes.stop, min(2 * window, max(window, WIDEST_WINDOW))
+    return links
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                            cosine: float = COSINE, window: int = WINDOW, found: float = FOUND) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``; one row per row of ``vectors``.
@@ -152,15 +224,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
                    .mapInArrow(_unit, "id long, unit array<double>, print binary"), "unit-vectors")
     nodes = staged(units.where("print is not null and id is not null").groupBy("print").agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit")), "directions")
-    needed, links = passes_needed(nodes.count(), cosine, window, found), None
-    for first in range(0, needed, PASSES_AT_ONCE):
-        passes = range(first, min(first + PASSES_AT_ONCE, needed))
-        near = staged(nodes.select("node", "unit")
-                      .mapInArrow(_hashes(passes), "pass int, order long, node long, unit array<double>")
-                      .repartitionByRange("pass", "order").sortWithinPartitions("pass", "order", "node")
-                      .mapInArrow(_neighbours(cosine, window), "a long, b long").distinct(), "near-vectors")
-        links = near if links is None else links.union(near)
-    components = connected_components(links)
+    components = connected_components(_links(nodes, cosine, window, found))
     members = components.union(components.select(F.col("component").alias("node"), "component").distinct()).distinct()
     blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     counted = (nodes.join(members.join(blocks, "component"), "node")
