@@ -23,6 +23,10 @@ MODEL_INPUTS = NUMERIC + CYCLICAL + CATEGORICAL + FLAGS
 SCALED = NUMERIC + CYCLICAL
 LABEL = "count"
 FEATURES_COL = "features"
+# The encoder's columns before categories become one-hot, for learners that split by category.
+SPLIT_NUMERIC = [f"{c}__z" for c in SCALED] + [f"{c}__b" for c in FLAGS]
+SPLIT_CATEGORIES = [f"{c}__idx" for c in CATEGORICAL]
+ENCODED = [FEATURES_COL, *SPLIT_NUMERIC, *SPLIT_CATEGORIES]
 
 
 class MissingInputError(ValueError):
@@ -100,6 +104,13 @@ def encoded_names(encoder: PipelineModel) -> list[str]:
     return names + list(FLAGS)
 
 
+def split_keys(encoder: PipelineModel) -> list[tuple[str, int | None]]:
+    """For each encoded column, the column that trees split and, if it is one-hot, the category."""
+    categories = [(f"{column}__idx", k) for column, labels in zip(CATEGORICAL, encoder.stages[1].labelsArray)
+                  for k in range(len(labels))]
+    return [(f"{c}__z", None) for c in SCALED] + categories + [(f"{c}__b", None) for c in FLAGS]
+
+
 def encode_long(encoder: PipelineModel, rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (row, encoded feature): keys, feature name and value."""
     names = F.array(*[F.lit(n) for n in encoded_names(encoder)])

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from countlab.models.encoding import LABEL, MODEL_INPUTS, encoded_names
+from countlab.models.encoding import LABEL, MODEL_INPUTS, encoded_names, split_keys
 from countlab.operators.joins import bounded_broadcast
 from countlab.sources.weather import WEATHER_VARIABLES
 
@@ -169,6 +169,9 @@ def native_importance(fitted) -> list[tuple[str, float]]:
     reg = pipeline.stages[-1]
     if hasattr(reg, "coefficients"):
         values = [abs(float(c)) for c in reg.coefficients.toArray()]
+    elif hasattr(reg, "gains"):
+        gains = reg.gains()
+        values = [gains.get(key, 0.0) for key in split_keys(pipeline)]
     else:
         values = [float(v) for v in reg.featureImportances.toArray()]
     return list(zip(names, values))

@@ -1,4 +1,4 @@
-"""MLlib regressors of daily count, each behind the shared input encoder.
+"""Regressors of daily count, each behind the shared input encoder.
 
 Three families: ridge (L2 linear regression), random forest and
 gradient-boosted trees.  Parameters use the names of the grids the project
@@ -7,9 +7,8 @@ tunes over; they are mapped to MLlib settings that give the same model:
 * ridge: MLlib's normal-equation solver scales its loss by the row count and
   the label's population standard deviation, so ``regParam = alpha * sd / n``
   minimises ``sum (y - b - w.x)^2 + alpha * |w|^2`` exactly.
-* boosted trees: MLlib's squared-error trees fit twice the residual, so the
-  step size is half the learning rate.  An unlimited depth maps to
-  ``UNLIMITED_DEPTH``; nodes still need ``min_samples_leaf`` rows.
+* boosted trees: those of ``countlab.models.boosting``; an unlimited depth is
+  bounded by the number of leaves.
 """
 
 from __future__ import annotations
@@ -17,15 +16,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, functions as F
 
-from countlab.models.encoding import FEATURES_COL, LABEL, MODEL_INPUTS, fit_encoder
+from countlab.models.boosting import BoostedTrees
+from countlab.models.encoding import (ENCODED, FEATURES_COL, LABEL, MODEL_INPUTS, SPLIT_CATEGORIES,
+                                      SPLIT_NUMERIC, fit_encoder)
 
 FAMILIES = ["ridge", "random_forest", "hist_gradient_boosting"]
 SEED = 42
-# The deepest trees that MLlib grows.
-UNLIMITED_DEPTH = 30
+ROWS_PER_PARTITION = 50_000
 
 # Candidate grids of the three families, in grid order.
 RIDGE_GRID = [{"alpha": a} for a in (0.1, 1.0, 10.0, 100.0)]
@@ -48,10 +48,11 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     """Deal and sort the training rows by their content.
 
     Tree learners sample rows by partition and place, so this makes a fit
-    depend on the data and the seed alone, however the input was partitioned.
+    depend on the data and the seed alone, however the input was partitioned
+    and however many cores there are.
     """
     return (rows.withColumn("_order", F.xxhash64(*MODEL_INPUTS, LABEL))
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_order")
+            .repartition(rows.count() // ROWS_PER_PARTITION + 1, "_order")
             .sortWithinPartitions("_order", LABEL).drop("_order"))
 
 
@@ -61,7 +62,7 @@ def label_stats(train: DataFrame) -> tuple[int, float]:
 
 
 def regressor(family: str, params: dict, n: int = 1, label_sd: float = 1.0, seed: int = SEED):
-    """The unfitted MLlib estimator of one candidate."""
+    """The unfitted estimator of one candidate."""
     if family == "ridge":
         reg = float(params["alpha"]) * (label_sd if label_sd > 0 else 1.0) / max(n, 1)
         return LinearRegression(featuresCol=FEATURES_COL, labelCol=LABEL, regParam=reg,
@@ -74,13 +75,10 @@ def regressor(family: str, params: dict, n: int = 1, label_sd: float = 1.0, seed
                                      minInstancesPerNode=int(params.get("min_samples_leaf", 5)),
                                      featureSubsetStrategy="all", maxBins=128, seed=seed)
     if family == "hist_gradient_boosting":
-        depth = params.get("max_depth")
-        return GBTRegressor(featuresCol=FEATURES_COL, labelCol=LABEL, lossType="squared",
-                            maxIter=int(params.get("max_iter", 100)),
-                            maxDepth=UNLIMITED_DEPTH if depth is None else int(depth),
-                            stepSize=float(params.get("learning_rate", 0.1)) / 2.0,
-                            maxBins=255, minInstancesPerNode=int(params.get("min_samples_leaf", 20)),
-                            subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed)
+        return BoostedTrees(numericCols=SPLIT_NUMERIC, categoryCols=SPLIT_CATEGORIES, labelCol=LABEL,
+                            maxIter=int(params.get("max_iter", 100)), maxDepth=int(params.get("max_depth") or 0),
+                            stepSize=float(params.get("learning_rate", 0.1)),
+                            minInstancesPerNode=int(params.get("min_samples_leaf", 20)))
     raise ValueError(f"unknown model family {family!r}; expected one of {FAMILIES}")
 
 
@@ -100,11 +98,11 @@ def fit_on_encoded(family: str, params: dict, encoded: DataFrame, n: int, label_
 
 def fit_model(family: str, params: dict, train: DataFrame, drop_nulls: bool = False) -> FittedModel:
     """Fit the encoder and the regressor on ``train``; one PipelineModel holds both."""
-    if family != "ridge":
+    if family == "random_forest":
         train = in_fixed_order(train)
     encoder = fit_encoder(train, drop_nulls)
     rows = train.dropna(subset=[LABEL])
-    encoded = encoder.transform(rows).select(FEATURES_COL, LABEL)
+    encoded = encoder.transform(rows).select(*ENCODED, LABEL)
     n, sd = label_stats(rows)
     reg_model = fit_on_encoded(family, params, encoded, n, sd)
     return FittedModel(family, dict(params), PipelineModel(stages=list(encoder.stages) + [reg_model]))

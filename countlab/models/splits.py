@@ -157,6 +157,11 @@ def _before(plan: FoldPlan, pos: int) -> F.Column:
         (F.col("date") == F.lit(cut.date)) & (F.col("rank_in_date") < F.lit(cut.offset)))
 
 
+def part_number(plan: FoldPlan) -> F.Column:
+    """0 for rows that every fold trains on, ``i + 1`` for the test rows of fold ``i``."""
+    return functools.reduce(lambda a, b: a + b, [(~_before(plan, plan.start(i))).cast("int") for i in range(plan.k)])
+
+
 def fold_frames(positioned: DataFrame, plan: FoldPlan, i: int) -> tuple[DataFrame, DataFrame]:
     """(train, test) rows of fold ``i`` from a table made by :func:`with_positions`."""
     start, end = plan.start(i), plan.end(i)

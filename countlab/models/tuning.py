@@ -2,11 +2,12 @@
 
 MLlib's ``CrossValidator`` trains on all other folds, later ones included,
 which leaks the future into time-series validation; these functions train
-each fold only on earlier rows.  Every fit is a distributed MLlib job; only
-scores and parameters reach the driver.  The encoder is refitted on each
-fold's training rows.  Boosted candidates that differ only in their number
-of iterations share one fit per fold: the shorter model's error is read from
-the longer one with ``evaluateEachIteration``.
+each fold only on earlier rows.  Every fit is a distributed job; only scores
+and parameters reach the driver.  The encoder is refitted on each fold's
+training rows.  Boosted candidates that differ only in their number of
+iterations share one fit per fold: the shorter model is the longer one's first
+trees.  Given a ledger, a search records every fit as it ends and skips those
+that are known.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from countlab.models import splits
-from countlab.models.encoding import FEATURES_COL, LABEL, fit_encoder
+from countlab.models.encoding import ENCODED, LABEL, check_nulls, fit_encoder
 from countlab.models.fitting import (FAMILIES, GRIDS, FittedModel, fit_model, in_fixed_order,
                                      label_stats, params_as_text, regressor)
+from countlab.models.ledger import FitLedger
 from countlab.models.metrics import metrics_dict
+from countlab.models.running import models_table, predicted, running_models
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +46,25 @@ def _mae(scored: DataFrame) -> float:
 
 
 def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
-                   drop_nulls: bool = False, parallelism: int | None = None) -> list[dict]:
+                   drop_nulls: bool = False, parallelism: int | None = None,
+                   ledger: FitLedger | None = None) -> list[dict]:
     """Mean absolute error of every candidate on every expanding fold.
 
     Fits of different folds and candidates are independent Spark jobs and run
-    concurrently from a small thread pool, as MLlib's own tuning does.
+    concurrently from a small thread pool, as MLlib's own tuning does.  Ridge
+    candidates need no fits of their own: sums over the folds give them all.
     """
+    known = ledger.scores(family, grid, k) if ledger else []
+    done = {(r["candidate"], r["fold"]) for r in known}
+    missing = {i: groups for i in range(k) if (groups := [
+        todo for members in _fit_groups(family, grid) if (todo := [j for j in members if (j + 1, i) not in done])])}
+    if not missing:
+        return known
+    if family == "ridge":
+        found = [r for r in _ridge_scores(train, grid, k, drop_nulls) if (r["candidate"], r["fold"]) not in done]
+        if ledger:
+            ledger.add_scores(family, k, found)
+        return known + found
     plan = splits.plan_folds(train, k)
     positioned = splits.with_positions(train, plan).persist(StorageLevel.MEMORY_AND_DISK)
     cached: list[DataFrame] = []
@@ -56,11 +72,11 @@ def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
 
     def prepare(i: int):
         fold_train, fold_test = splits.fold_frames(positioned, plan, i)
-        if family != "ridge":
+        if family == "random_forest":
             fold_train = in_fixed_order(fold_train)
         encoder = fit_encoder(fold_train, drop_nulls)
-        tr = encoder.transform(fold_train.dropna(subset=[LABEL])).select(FEATURES_COL, LABEL)
-        te = encoder.transform(fold_test).select(FEATURES_COL, LABEL)
+        tr = encoder.transform(fold_train.dropna(subset=[LABEL])).select(*ENCODED, LABEL)
+        te = encoder.transform(fold_test).select(*ENCODED, LABEL)
         n, sd = label_stats(tr)
         tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         te = te.persist(StorageLevel.MEMORY_AND_DISK)
@@ -69,17 +85,39 @@ def cross_validate(train: DataFrame, family: str, grid: list[dict], k: int = 5,
 
     try:
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            folds = list(pool.map(prepare, range(k)))
-        tasks = [(fold, members) for fold in folds for members in _fit_groups(family, grid)]
+            folds = list(pool.map(prepare, missing))
+        tasks = [(fold, members) for fold in folds for members in missing[fold[0]]]
+
+        def score(task) -> list[dict]:
+            scores = _score(family, grid, *task)
+            if ledger:
+                ledger.add_scores(family, k, scores)
+            return scores
+
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            results = list(pool.map(lambda t: _score(family, grid, t[0], t[1]), tasks))
-        return [row for rows in results for row in rows]
+            results = list(pool.map(score, tasks))
+        return known + [row for rows in results for row in rows]
     finally:
         for df in cached:
             df.unpersist()
         positioned.unpersist()
 
 
+def _ridge_scores(train: DataFrame, grid: list[dict], k: int, drop_nulls: bool) -> list[dict]:
+    """Errors of all ridge candidates, from one pass that sums the rows and one that scores them."""
+    plan = splits.plan_folds(train, k)
+    # Part 0 comes before every fold's test rows; part i + 1 is fold i's test rows.
+    rows = check_nulls(splits.with_positions(train, plan), drop_nulls).dropna(subset=[LABEL]).withColumn(
+        "part", splits.part_number(plan))
+    learned = running_models(rows, "part", [float(p["alpha"]) for p in grid])
+    scored = predicted(rows, models_table(rows, {i + 1: learned[i] for i in range(k)}), "part")
+    errors = {(r.part, r.alpha): r for r in scored.groupBy("part", "alpha").agg(
+        F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.abs(F.col(LABEL) - F.col("prediction"))).alias("mae")).collect()}
+    return [{"candidate": j + 1, "params": p, "fold": i, "n_train": r.n_train, "n_test": r.n_test, "mae": r.mae}
+            for j, p in enumerate(grid) for i in range(k) for r in [errors[i + 1, float(p["alpha"])]]]
+
+
 def _fit_groups(family: str, grid: list[dict]) -> list[list[int]]:
     """Candidates sharing one fit: boosted candidates differing only in iterations."""
     if family != "hist_gradient_boosting":
@@ -95,8 +133,7 @@ def _score(family, grid, fold, members) -> list[dict]:
     if family == "hist_gradient_boosting":
         longest = max(int(grid[j]["max_iter"]) for j in members)
         model = regressor(family, dict(grid[members[0]], max_iter=longest), n, sd).fit(tr)
-        errors = model.evaluateEachIteration(te, "absolute")
-        maes = {j: float(errors[int(grid[j]["max_iter"]) - 1]) for j in members}
+        maes = {j: _mae(model.first_rounds(int(grid[j]["max_iter"])).transform(te)) for j in members}
     else:
         maes = {j: _mae(regressor(family, grid[j], n, sd).fit(tr).transform(te)) for j in members}
     return [{"candidate": j + 1, "params": grid[j], "fold": i, "n_train": n, "n_test": n_test,
@@ -115,11 +152,22 @@ def _rank(folds: list[dict], grid: list[dict]) -> list[dict]:
     return per
 
 
+def refit_best(train: DataFrame, family: str, params: dict, drop_nulls: bool = False,
+               ledger: FitLedger | None = None) -> FittedModel:
+    """Fit on all training rows, or load that fit from the ledger."""
+    if ledger and (model := ledger.model(family, params)):
+        return FittedModel(family, dict(params), model)
+    fitted = fit_model(family, params, train, drop_nulls)
+    if ledger:
+        ledger.add_model(family, params, fitted.model)
+    return fitted
+
+
 def grid_search(train: DataFrame, family: str, grid: list[dict] | None = None, k: int = 5,
-                refit: bool = True, drop_nulls: bool = False) -> SearchResult:
+                refit: bool = True, drop_nulls: bool = False, ledger: FitLedger | None = None) -> SearchResult:
     """Tune one family by expanding-window CV and refit the best on all training rows."""
     grid = GRIDS[family] if grid is None else grid
-    folds = cross_validate(train, family, grid, k, drop_nulls)
+    folds = cross_validate(train, family, grid, k, drop_nulls, ledger=ledger)
     ranked = _rank(folds, grid)
     best = next(r for r in ranked if r["is_best"])
     spark = train.sparkSession
@@ -127,7 +175,7 @@ def grid_search(train: DataFrame, family: str, grid: list[dict] | None = None, k
         [(r["candidate"], params_as_text(r["params"]), r["mean_cv_mae"], r["rank"], r["is_best"])
          for r in ranked],
         "candidate int, params map<string,string>, mean_cv_mae double, rank int, is_best boolean")
-    model = fit_model(family, best["params"], train, drop_nulls) if refit else None
+    model = refit_best(train, family, best["params"], drop_nulls, ledger) if refit else None
     return SearchResult(family, table, folds, best["params"], best["mean_cv_mae"], model)
 
 
@@ -146,17 +194,38 @@ def ridge_time_cv(train: DataFrame, alphas=(0.1, 1.0, 10.0, 100.0), k: int = 5,
               "mean_mae double, is_best boolean")
 
 
+def tree_time_cv(train: DataFrame, grids: dict[str, list[dict]] | None = None, k: int = 5,
+                 drop_nulls: bool = False, ledger: FitLedger | None = None) -> DataFrame:
+    """Error of every forest and boosted candidate on every fold; the best of each family is refitted.
+
+    ``max_depth`` is null where the depth is unlimited.
+    """
+    rows = []
+    for family in ("random_forest", "hist_gradient_boosting"):
+        search = grid_search(train, family, (grids or GRIDS)[family], k, drop_nulls=drop_nulls, ledger=ledger)
+        mean_of = {r.candidate: r for r in search.table.collect()}
+        for r in sorted(search.folds, key=lambda r: (r["candidate"], r["fold"])):
+            p, ranked = r["params"], mean_of[r["candidate"]]
+            rows.append((family, r["candidate"], r["fold"], p.get("n_estimators", p.get("max_iter")), p["max_depth"],
+                         p.get("learning_rate"), r["n_train"], r["n_test"], r["mae"], ranked.mean_cv_mae, ranked.is_best))
+    return train.sparkSession.createDataFrame(
+        rows, "model_family string, candidate int, fold int, n_trees int, max_depth int, learning_rate double, "
+              "n_train bigint, n_test bigint, mae double, mean_mae double, is_best boolean")
+
+
 @dataclass
 class Comparison:
     table: DataFrame      # one row per family
     searches: dict[str, SearchResult]
     metrics: dict[str, dict]
     best_family: str
+    version: int | None = None   # that the best model was saved as
 
 
 def compare_models(train: DataFrame, test: DataFrame, grids: dict[str, list[dict]] | None = None,
                    families: list[str] | None = None, k: int = 5,
-                   criterion: str = "test_mae", drop_nulls: bool = False) -> Comparison:
+                   criterion: str = "test_mae", drop_nulls: bool = False,
+                   ledger: FitLedger | None = None) -> Comparison:
     """Tune each family, score its refitted best on the test rows, pick the lowest error.
 
     ``criterion`` is ``test_mae`` (the default) or ``cv_mae``; ties go to the
@@ -166,7 +235,7 @@ def compare_models(train: DataFrame, test: DataFrame, grids: dict[str, list[dict
     families = families or FAMILIES
     searches, metrics, rows = {}, {}, []
     for fam in families:
-        search = grid_search(train, fam, grids[fam], k, drop_nulls=drop_nulls)
+        search = grid_search(train, fam, grids[fam], k, drop_nulls=drop_nulls, ledger=ledger)
         scored = search.model.transform(test).select(
             F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
         m = metrics_dict(scored)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from countlab.functions.calendar import (calendar_columns, cyclical_columns, holiday_dates_of_year,
                                          is_belgian_holiday, period_label)
-from countlab.operators.joins import WEATHER_COLUMNS, join_weather
+from countlab.operators.joins import WEATHER_COLUMNS, join_nearest_weather, join_weather
 
 HOURLY_KEY = ["site_id", "richting", "timestamp", "count"]
 CALENDAR = ["hour", "day_of_week", "month", "year", "is_weekend", "is_morning_rush", "is_evening_rush"]
@@ -52,11 +52,20 @@ def holiday_calendar(hourly: DataFrame, ts: str = "timestamp") -> DataFrame:
             .select("date", "year"))
 
 
-def hourly_features(joined: DataFrame, weather: DataFrame, check_weather: bool = False) -> DataFrame:
-    """The hourly feature table from site-joined hourly rows and a weather series."""
+def time_features(joined: DataFrame) -> DataFrame:
+    """Add every column that follows from the hour: calendar, holidays, periods and cycles."""
     rows = joined.withColumns(calendar_columns(F.col("timestamp")))
     rows = rows.withColumn("is_holiday", is_belgian_holiday(F.to_date("timestamp")))
     rows = rows.withColumn("covid_period", period_label(F.col("timestamp")))
-    rows = rows.withColumns(cyclical_columns(F.col("day_of_week"), F.col("month")))
-    rows = join_weather(rows, weather, check_unique=check_weather)
+    return rows.withColumns(cyclical_columns(F.col("day_of_week"), F.col("month")))
+
+
+def hourly_features(joined: DataFrame, weather: DataFrame, check_weather: bool = False) -> DataFrame:
+    """The hourly feature table from site-joined hourly rows and a weather series."""
+    rows = join_weather(time_features(joined), weather, check_unique=check_weather)
     return rows.select(*HOURLY_FEATURE_COLUMNS)
+
+
+def local_hourly_features(joined: DataFrame, weather: DataFrame) -> DataFrame:
+    """The hourly feature table with each site's weather from the nearest point of ``weather``."""
+    return join_nearest_weather(time_features(joined), weather).select(*HOURLY_FEATURE_COLUMNS)

@@ -85,3 +85,31 @@ def join_weather(hourly: DataFrame, weather: DataFrame, time_col: str = "timesta
         n = series.limit(BROADCAST_ROW_LIMIT + 1).count()
     dim = F.broadcast(series) if n <= BROADCAST_ROW_LIMIT else series
     return hourly.join(dim, time_col, "left")
+
+
+def great_circle_km(lat: F.Column, lon: F.Column, to_lat: F.Column, to_lon: F.Column) -> F.Column:
+    """Distance between two points on a sphere of the earth's mean radius (haversine)."""
+    half = (F.sin(F.radians(to_lat - lat) / 2) ** 2
+            + F.cos(F.radians(lat)) * F.cos(F.radians(to_lat)) * F.sin(F.radians(to_lon - lon) / 2) ** 2)
+    return 2 * 6371.0088 * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def join_nearest_weather(hourly: DataFrame, weather: DataFrame) -> DataFrame:
+    """Left join of the hourly weather of the point nearest to each row's ``lat`` and ``lon``.
+
+    Of equally near points the southernmost wins, then the westernmost.  Rows
+    without a position get no weather.  ``weather`` has one row per
+    ``latitude``, ``longitude`` and ``timestamp``, as ``read_weather`` gives
+    it; its points, a few for a region, are compared with every site once.
+    """
+    points = F.array(*[F.struct(F.lit(p.latitude).alias("latitude"), F.lit(p.longitude).alias("longitude"))
+                       for p in weather.select("latitude", "longitude").distinct().collect()])
+    near = F.array_min(F.transform(points, lambda p: F.struct(
+        great_circle_km(F.col("lat"), F.col("lon"), p.latitude, p.longitude).alias("km"), p.latitude.alias("latitude"),
+        p.longitude.alias("longitude"))))
+    sites = hourly.select("lat", "lon").distinct().dropna().withColumn("near", near).select(
+        "lat", "lon", "near.latitude", "near.longitude")
+    placed = hourly.join(bounded_broadcast(sites), ["lat", "lon"], "left")
+    series = weather.select("latitude", "longitude", "timestamp", *WEATHER_COLUMNS)
+    return placed.join(bounded_broadcast(series), ["latitude", "longitude", "timestamp"], "left").drop(
+        "latitude", "longitude")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from countlab.operators.cleaning import start_time
 from countlab.operators.joins import bounded_broadcast
@@ -10,6 +10,11 @@ from countlab.operators.joins import bounded_broadcast
 FAULTS = ["bad_time", "no_count", "negative_count", "unknown_site"]
 
 
+def _skips_an_hour(date: Column) -> Column:
+    """The last Sunday of March, whose hour 2 the clock skips."""
+    return (F.month(date) == 3) & (F.dayofmonth(date) >= 25) & (F.dayofweek(date) == 1)
+
+
 def site_coverage(readings: DataFrame) -> DataFrame:
     """Which clock hours each site was offline, for every date from its first to its last reading.
 
@@ -28,7 +33,7 @@ def site_coverage(readings: DataFrame) -> DataFrame:
     def on_first(hours: str):
         return F.when(F.col("date") == F.col("first"), F.coalesce(hours, F.lit(0))).otherwise(0)
 
-    skipped = (F.month("date") == 3) & (F.dayofmonth("date") >= 25) & (F.dayofweek("date") == 1)
+    skipped = _skips_an_hour(F.col("date"))
     return (dates.select("site_id", "date", on_first("counted").alias("counted"), on_first("busy").alias("busy"),
                          skipped.alias("skipped"))
             .select("site_id", "date", F.bit_count("counted").alias("hours_counted"),
@@ -38,6 +43,27 @@ def site_coverage(readings: DataFrame) -> DataFrame:
             .withColumn("is_complete", F.size("offline_hours") == 0))
 
 
+def fill_offline_hours(hourly: DataFrame, weeks: int = 4) -> DataFrame:
+    """Hourly counts plus estimates for the hours between a series' first and last row that have none.
+
+    An estimate is the median of the series' counts at the same hour of the
+    week, up to ``weeks`` weeks before and after; hours without such counts
+    stay absent.  The hour that the clock skips in spring is not missing.
+    """
+    series = ["site_id", "richting"]
+    hours = hourly.groupBy(*series).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).select(
+        *series, F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("timestamp"))
+    missing = hours.where(~(_skips_an_hour(F.col("timestamp")) & (F.hour("timestamp") == 2))).join(
+        hourly, [*series, "timestamp"], "left_anti")
+    shift = F.explode(F.array(*[F.lit(k) for k in range(-weeks, weeks + 1) if k])).alias("weeks")
+    near = missing.select("*", shift).withColumn("at", F.expr("timestamp + make_dt_interval(7 * weeks)"))
+    counted = hourly.select(*series, F.col("timestamp").alias("at"), "count").where("count is not null")
+    estimates = near.join(counted, [*series, "at"]).groupBy(*series, "timestamp").agg(
+        F.median("count").alias("count"))
+    return (hourly.select(*series, "timestamp", F.col("count").cast("double").alias("count"), F.lit(False).alias("is_estimated"))
+            .unionByName(estimates.withColumn("is_estimated", F.lit(True))))
+
+
 def check_lines(lines: DataFrame, sites: DataFrame) -> DataFrame:
     """Each different line once, with its number of ``copies``, its ``faults`` and whether it is ``late``."""
     distinct = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))

@@ -3,10 +3,9 @@
 Each function takes ``(spark, data_dir)``.  The daily modelling table is
 computed from the landed tables and checkpointed to the shared checkpoint
 folder once per query, because model fitting reads it many times.  Queries
-that explain or score "a model" use the ridge model fitted on the training
-rows with the default penalty; the library functions in
-``countlab.models`` accept any fitted model, such as one loaded from the
-model store.
+that explain or score a model take any fitted one; by default they load the
+best saved version, and if nothing has been saved yet, they first tune all
+families and save the winner.
 """
 
 from __future__ import annotations
@@ -16,15 +15,20 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from countlab.models import encoding, explain, registry, scenarios, splits, tuning
+from countlab.models import (encoding, explain, hourly as hour_models, local_weather, monthly, new_locations,
+                             registry, scenarios, sensitivity, splits, tuning)
 from countlab.models.fitting import BOOSTED_DEFAULT, FOREST_DEFAULT, RIDGE_DEFAULT, fit_model
+from countlab.models.ledger import FitLedger
 from countlab.models.metrics import regression_metrics as metrics_table
 from countlab.operators import profiles
+from countlab.operators.features import local_hourly_features
+from countlab.operators.rollup import daily_rollup
 from countlab.plans import queries as q
-from countlab.plans.prepare import daily_table, hourly_feature_table, prepare
+from countlab.plans.prepare import daily_table, hourly_feature_table, joined_hourly, prepare
 from countlab.session import checkpoint_root, scratch_dir, stable_dir
 from countlab.sources import outputs
 from countlab.sources.tables import load_table
+from countlab.sources.weather import read_weather
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +58,15 @@ def split_tables(spark: SparkSession, data_dir: str, drop_nulls: bool = False):
     return daily, cutoff, splits.train_rows(labelled), splits.test_rows(labelled)
 
 
-def default_model(train: DataFrame) -> PipelineModel:
-    return fit_model("ridge", RIDGE_DEFAULT, train).model
+def saved_model(spark: SparkSession, data_dir: str, daily: DataFrame,
+                choice: str | int = "best") -> tuple[PipelineModel, dict]:
+    """A saved model and its metadata; if there is none, all families are tuned and the best is saved."""
+    store = model_store(spark, data_dir)
+    if registry.model_versions(spark, store).isEmpty():
+        cutoff = splits.cutoff_date(daily)
+        labelled = splits.time_split(daily, cutoff)
+        _save_best(spark, data_dir, cutoff, splits.train_rows(labelled), splits.test_rows(labelled))
+    return registry.load_model(spark, store, choice)
 
 
 # ---------------------------------------------------------------- end-to-end jobs
@@ -74,8 +85,7 @@ def daily_table_columns() -> list[str]:
             "month_cos", "lat", "lon"]
 
 
-def _explanations(train: DataFrame, test: DataFrame, model=None):
-    model = model or default_model(train)
+def _explanations(test: DataFrame, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
     return explain.permutation_importance(model, test), explain.partial_dependence(model, test)
 
 
@@ -86,9 +96,9 @@ def output_dir(spark: SparkSession, data_dir: str) -> str:
 
 def write_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write hourly, daily, importance and pdp tables, replacing earlier versions."""
-    daily, _, train, test = split_tables(spark, data_dir)
+    daily, _, _, test = split_tables(spark, data_dir)
     hourly = q.join_weather(spark, data_dir)
-    importance, pdp = _explanations(train, test)
+    importance, pdp = _explanations(test, saved_model(spark, data_dir, daily)[0])
     return outputs.write_outputs(spark, output_dir(spark, data_dir), hourly, daily, importance, pdp)
 
 
@@ -97,23 +107,32 @@ def read_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.read_outputs(spark, output_dir(spark, data_dir)).summary(spark)
 
 
-def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune all families, record the runs, save the best model, write its explanations."""
-    daily, cutoff, train, test = split_tables(spark, data_dir)
-    store = model_store(spark, data_dir)
-    comparison = tuning.compare_models(train, test)
-    n_train, n_test = train.count(), test.count()
-    registry.record_runs(spark, store, comparison.table, n_train)
+def _compared(spark: SparkSession, data_dir: str, train: DataFrame, test: DataFrame) -> tuning.Comparison:
+    """Every family tuned over its whole grid; fits that the store's ledger knows are not repeated."""
+    return tuning.compare_models(train, test, ledger=FitLedger(model_store(spark, data_dir), train))
+
+
+def _save_best(spark: SparkSession, data_dir: str, cutoff, train: DataFrame, test: DataFrame,
+               explained: bool = False) -> tuning.Comparison:
+    """Compare the families and save the best model as a new version, on request with its explanations."""
+    comparison = _compared(spark, data_dir, train, test)
     best = comparison.searches[comparison.best_family].model
-    registry.save_model(spark, store, best.model, comparison.best_family, best.params,
-                        comparison.metrics[comparison.best_family], encoding.MODEL_INPUTS,
-                        cutoff, n_train, n_test)
-    model, _ = registry.load_model(spark, store, "best")
-    importance = explain.permutation_importance(model, test)
-    pdp = explain.partial_dependence(model, test)
-    outputs.write_outputs(spark, output_dir(spark, data_dir), q.join_weather(spark, data_dir), daily,
-                          importance, pdp)
-    return comparison.table
+    tables = _explanations(test, best.model) if explained else (None, None)
+    comparison.version = registry.save_model(
+        spark, model_store(spark, data_dir), best.model, comparison.best_family, best.params,
+        comparison.metrics[comparison.best_family], encoding.MODEL_INPUTS, cutoff, train.count(), test.count(), *tables)
+    return comparison
+
+
+def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune all families, record the runs, and publish the best model with its explanations.
+
+    Returns the comparison; ``version`` is that of the published model.
+    """
+    _, cutoff, train, test = split_tables(spark, data_dir)
+    comparison = _save_best(spark, data_dir, cutoff, train, test, explained=True)
+    registry.record_runs(spark, model_store(spark, data_dir), comparison.table, train.count())
+    return comparison.table.withColumn("version", F.when(F.col("is_best"), F.lit(comparison.version)))
 
 
 # ---------------------------------------------------------------- splits
@@ -155,7 +174,7 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, _ = split_tables(spark, data_dir)
-    fitted = default_model(train)
+    fitted = fit_model("ridge", RIDGE_DEFAULT, train).model
     reg = fitted.stages[-1]
     rows = [(name, float(c)) for name, c in
             zip(encoding.encoded_names(fitted), reg.coefficients.toArray())]
@@ -180,9 +199,10 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict(spark: SparkSession, data_dir: str, model: PipelineModel | None = None,
             drop_nulls: bool = False) -> DataFrame:
-    """Actual and predicted counts of the test rows, by ``model`` or the default ridge."""
-    _, _, train, test = split_tables(spark, data_dir, drop_nulls)
-    return (model or default_model(train)).transform(test).select(
+    """Actual and predicted counts of the test rows."""
+    daily, _, _, test = split_tables(spark, data_dir, drop_nulls)
+    encoding.require_inputs(test)
+    return (model or saved_model(spark, data_dir, daily)[0]).transform(test).select(
         *KEYS, F.col("count").alias("actual"), F.col("prediction").alias("predicted"), "is_weekend")
 
 
@@ -211,30 +231,31 @@ def grid_search(spark: SparkSession, data_dir: str, family: str = "ridge") -> Da
     return tuning.grid_search(train, family).table
 
 
+def tune_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of every forest and boosted candidate on every fold."""
+    _, _, train, _ = split_tables(spark, data_dir)
+    return tuning.tree_time_cv(train, ledger=FitLedger(model_store(spark, data_dir), train))
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of each family's best candidate, and which family wins."""
     _, _, train, test = split_tables(spark, data_dir)
-    return tuning.compare_models(train, test).table
+    return _compared(spark, data_dir, train, test).table
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record a training run in a new run table and list it by test error."""
+    """Record a training run in the run table and list all runs by test error."""
     _, _, train, test = split_tables(spark, data_dir)
     store = model_store(spark, data_dir)
-    comparison = tuning.compare_models(train, test)
-    registry.record_runs(spark, store, comparison.table, train.count())
+    registry.record_runs(spark, store, _compared(spark, data_dir, train, test).table, train.count())
     return registry.runs(spark, store)
 
 
-def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the best family's model as a version and load the best version back."""
+def save_load_model(spark: SparkSession, data_dir: str, choice: str | int = "best") -> DataFrame:
+    """Save the best family's model as a new version and load the best version back."""
     _, cutoff, train, test = split_tables(spark, data_dir)
-    store = model_store(spark, data_dir)
-    comparison = tuning.compare_models(train, test)
-    best = comparison.searches[comparison.best_family].model
-    registry.save_model(spark, store, best.model, comparison.best_family, best.params,
-                        comparison.metrics[comparison.best_family], encoding.MODEL_INPUTS,
-                        cutoff, train.count(), test.count())
-    _, meta = registry.load_model(spark, store, "best")
+    _save_best(spark, data_dir, cutoff, train, test)
+    _, meta = registry.load_model(spark, model_store(spark, data_dir), choice)
     return spark.createDataFrame(
         [(meta["model_name"], meta["version"], meta["features"], meta["cutoff_date"],
           meta["n_train"], meta["n_test"], meta["test_mae"])],
@@ -242,18 +263,71 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_train bigint, n_test bigint, test_mae double")
 
 
+def score_saved_best(spark: SparkSession, data_dir: str, choice: str | int = "best") -> DataFrame:
+    """Predictions of the test rows by a saved model, as it was saved; trains and saves one if there is none."""
+    daily, _, _, test = split_tables(spark, data_dir)
+    encoding.require_inputs(test)
+    model, meta = saved_model(spark, data_dir, daily, choice)
+    return model.transform(test).select(
+        *KEYS, F.col("count").alias("actual"), F.col("prediction").alias("predicted"),
+        F.lit(meta["model_name"]).alias("model_name"), F.lit(meta["version"]).cast("int").alias("version"))
+
+
+def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encoded input's share of the split gain, in the forest and in the boosted trees."""
+    _, _, train, _ = split_tables(spark, data_dir)
+    rows = [(family, feature, share) for family in ("random_forest", "hist_gradient_boosting")
+            for feature, share in explain.native_importance(fit_model(family, DEFAULTS[family], train))]
+    return spark.createDataFrame(rows, "model_family string, feature string, importance double")
+
+
+def monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each month under the model of all earlier months; keeps the model of all months."""
+    scored, learned, _ = monthly.monthly_retraining(modelling_table(spark, data_dir))
+    path = scratch_dir(spark, "monthly-model")
+    learned.write.parquet(path)
+    log.info("the model of all months is in %s", path)
+    return scored
+
+
+def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of each weather value on a site's daily count, by municipality; rain counts once an hour."""
+    daily = daily_rollup(hourly_feature_table(spark, data_dir), rain_once_per_hour=True)
+    return sensitivity.weather_sensitivity(daily)
+
+
+def new_location_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the daily model in municipalities that it has not seen."""
+    return new_locations.new_location_error(modelling_table(spark, data_dir))
+
+
+def local_weather_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the daily model with regional and with nearest-point weather; writes the latter's table."""
+    weather = read_weather(load_table(spark, data_dir, "weather_payloads"))
+    path = scratch_dir(spark, "daily-nearest-weather")
+    daily_rollup(local_hourly_features(joined_hourly(spark, data_dir), weather)).write.parquet(path)
+    return local_weather.local_weather_benefit(modelling_table(spark, data_dir), spark.read.parquet(path))
+
+
+def hourly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted counts per site, direction and hour after the cutoff of the daily table."""
+    checkpoint_root(spark)
+    rows = hourly_feature_table(spark, data_dir).checkpoint()
+    return hour_models.hourly_model(rows, splits.cutoff_date(daily_rollup(rows)))[0]
+
+
 # ---------------------------------------------------------------- explanation
 
 def permutation_importance(spark: SparkSession, data_dir: str,
                            model: PipelineModel | None = None) -> DataFrame:
-    _, _, train, test = split_tables(spark, data_dir)
-    return explain.permutation_importance(model or default_model(train), test)
+    daily, _, _, test = split_tables(spark, data_dir)
+    return explain.permutation_importance(model or saved_model(spark, data_dir, daily)[0], test)
 
 
 def partial_dependence(spark: SparkSession, data_dir: str,
                        model: PipelineModel | None = None) -> DataFrame:
-    _, _, train, test = split_tables(spark, data_dir)
-    return explain.partial_dependence(model or default_model(train), test)
+    daily, _, _, test = split_tables(spark, data_dir)
+    return explain.partial_dependence(model or saved_model(spark, data_dir, daily)[0], test)
 
 
 def pdp_relative_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,8 +345,9 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scenarios
 
 def _scenario_dimensions(spark, data_dir):
-    hourly = hourly_feature_table(spark, data_dir)
-    daily = modelling_table(spark, data_dir)
+    checkpoint_root(spark)
+    hourly = hourly_feature_table(spark, data_dir).checkpoint()
+    daily = daily_rollup(hourly).checkpoint()
     municipalities = hourly.select("gemeente").filter(F.col("gemeente").isNotNull()).distinct()
     return municipalities, profiles.municipality_centroids(daily), daily
 
@@ -282,22 +357,17 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_rows(municipalities, centroids)
 
 
-def _scenario_model(spark, daily):
-    labelled = splits.time_split(daily, splits.cutoff_date(daily))
-    return default_model(splits.train_rows(labelled))
-
-
 def scenario_prediction(spark: SparkSession, data_dir: str,
                         model: PipelineModel | None = None) -> DataFrame:
     municipalities, centroids, daily = _scenario_dimensions(spark, data_dir)
-    return scenarios.scenario_prediction(model or _scenario_model(spark, daily),
+    return scenarios.scenario_prediction(model or saved_model(spark, data_dir, daily)[0],
                                          scenarios.scenario_rows(municipalities, centroids))
 
 
 def scenario_sweep(spark: SparkSession, data_dir: str,
                    model: PipelineModel | None = None) -> DataFrame:
     municipalities, centroids, daily = _scenario_dimensions(spark, data_dir)
-    return scenarios.scenario_sweep(model or _scenario_model(spark, daily),
+    return scenarios.scenario_sweep(model or saved_model(spark, data_dir, daily)[0],
                                     scenarios.scenario_rows(municipalities, centroids))
 
 
@@ -305,5 +375,5 @@ def scenario_requests_batch(spark: SparkSession, data_dir: str,
                             model: PipelineModel | None = None) -> DataFrame:
     municipalities, centroids, daily = _scenario_dimensions(spark, data_dir)
     requests = load_table(spark, data_dir, "whatif_requests")
-    return scenarios.scenario_requests_batch(model or _scenario_model(spark, daily), requests,
+    return scenarios.scenario_requests_batch(model or saved_model(spark, data_dir, daily)[0], requests,
                                              municipalities, centroids)

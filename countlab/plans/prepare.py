@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from countlab.operators.cleaning import filter_type, parse_readings
@@ -20,6 +19,7 @@ from countlab.operators.features import calendar_features, hourly_features
 from countlab.operators.joins import join_sites, unknown_site_rows
 from countlab.operators.outliers import drop_outliers, flag_outliers
 from countlab.operators.rollup import daily_rollup, hourly_rollup
+from countlab.session import checkpoint_root
 from countlab.sources.counts import read_counts, read_sites
 from countlab.sources.tables import load_table
 from countlab.sources.weather import DEFAULT_POINT, read_weather, weather_series
@@ -90,15 +90,14 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str,
     """
     lines = landed_lines(spark, data_dir)
     sites = site_list(spark, data_dir)
-    hourly = cyclist_hourly(lines)
+    # Everything below starts from the hourly counts, so the readings are read once.
+    checkpoint_root(spark)
+    hourly = cyclist_hourly(lines).checkpoint()
     lost = unknown_site_rows(hourly, sites).first()
     report = {"unknown_site_rows": int(lost["n_rows"]), "unknown_sites": int(lost["n_sites"])}
     log.info("hourly rows of unknown sites: %d (%d sites)", report["unknown_site_rows"],
              report["unknown_sites"])
-    # The forest reads the joined hourly table several times (counts, samples,
-    # distinct values, flags); keep it rather than recompute the rollup.
-    joined = join_sites(hourly, sites).persist(StorageLevel.MEMORY_AND_DISK)
-    flagged = flag_outliers(joined, contamination=contamination)
+    flagged = flag_outliers(join_sites(hourly, sites), contamination=contamination)
     kept, outliers = drop_outliers(flagged)
     report.update({f"outlier_{k}": v for k, v in outliers.items()})
     features = hourly_features(kept, regional_weather(spark, data_dir, point))
@@ -107,7 +106,6 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str,
     # All years are replaced, also those that the data no longer has.
     (features.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year").parquet(hourly_path))
-    joined.unpersist()
     hourly_back = spark.read.parquet(hourly_path)
     daily = daily_rollup(hourly_back)
     daily.write.mode("overwrite").parquet(daily_path)

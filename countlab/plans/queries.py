@@ -13,7 +13,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countlab.operators import cleaning, features as feat, joins, outliers, profiles, quality, rollup
+from countlab.operators import (cleaning, events, expectations, features as feat, joins, outliers, profiles, quality,
+                                rollup)
 from countlab.plans.prepare import (daily_table, hourly_feature_table, hourly_of, hourly_traffic_table,
                                     joined_hourly, landed_lines, regional_weather, site_list)
 from countlab.sources import coverage, counts, weather
@@ -77,6 +78,29 @@ def audit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
                                   load_table(spark, data_dir, "counter_sites"), path)
 
 
+def fill_offline_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts with offline hours estimated, written to a new scratch folder."""
+    path = scratch_dir(spark, "completed-hourly")
+    log.info("the completed hourly table goes to %s", path)
+    quality.fill_offline_hours(hourly_of(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually busy days of every counter, told apart as events and sensor faults."""
+    return events.event_days(joined_hourly(spark, data_dir))
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly growth of each municipality, measured by the same counters in both years."""
+    return expectations.like_for_like_growth(feat.time_features(joined_hourly(spark, data_dir)))
+
+
+def lockdown_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each counter's traffic changed in the lockdowns."""
+    return expectations.lockdown_impact(feat.time_features(joined_hourly(spark, data_dir)))
+
+
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cyclist counts per site, direction and wall-clock hour."""
     return hourly_of(spark, data_dir)

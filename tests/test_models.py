@@ -97,7 +97,7 @@ def test_missing_input_is_named(daily):
         encoding.require_inputs(daily.drop("lat"))
 
 
-def test_null_inputs_fail_unless_dropped(daily):
+def test_encoder_needs_complete_inputs(daily):
     holed = daily.withColumn("wind_speed_10m", F.when(F.col("site_id") == "1", None)
                              .otherwise(F.col("wind_speed_10m")))
     with pytest.raises(encoding.NullInputError):

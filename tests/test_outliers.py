@@ -48,6 +48,14 @@ def test_negative_counts_always_flagged(spark, planted):
     assert flagged.filter("count < 0").first().is_outlier is True
 
 
+def test_many_negative_counts_leave_spikes_flagged(spark, planted):
+    """150 made-up faulty lines, more than 1% of all."""
+    negative = spark.createDataFrame([("n", "IN", dt.datetime(2031, 1, 1) + dt.timedelta(hours=i), -3) for i in range(150)],
+                                     "site_id string, richting string, timestamp timestamp_ntz, count int")
+    flagged = flag_outliers(planted.unionByName(negative)).where("is_outlier")
+    assert flagged.where("count = 5000").count() == 10 and flagged.where("count < 0").count() == 150
+
+
 def test_drop_reports_and_partitions_rows(planted):
     flagged = flag_outliers(planted).cache()
     kept, report = drop_outliers(flagged)

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from countlab.models import splits
 from countlab.operators import profiles
 from countlab.operators.cleaning import parse_readings
 from countlab.operators.features import calendar_features
@@ -54,3 +55,47 @@ def test_heatmap_has_every_cell_of_the_busiest_site(spark):
     cells = profiles.busiest_site_heatmap(calendar_features(spark.createDataFrame(rows, HOURLY))).collect()
     assert len({(r.day_of_week, r.hour) for r in cells}) == len(cells) == 7 * 24
     assert [tuple(r) for r in cells if r.avg_count is not None] == [("1", "A", 0, 3, 5.0)]
+
+
+@pytest.fixture(scope="module")
+def two_sites(spark):
+    """Made-up rows of a busy and a quiet site in A, and of a site without a municipality."""
+    first, second = dt.datetime(2024, 1, 5, 8), dt.datetime(2024, 1, 6, 8)  # a Friday and a Saturday
+    rows = [("1", "IN", first, 30, "A", 51.0, 4.0, 5.0, 1.0, 10.0), ("1", "OUT", first, 10, "A", 51.0, 4.0, 5.0, 1.0, 10.0),
+            ("1", "IN", second, 20, "A", 51.0, 4.0, None, None, 10.0), ("2", "IN", first, 8, "A", 50.0, 3.0, 8.0, 0.5, 4.0),
+            ("3", "IN", first, 99, None, 50.0, 3.0, None, None, None)]
+    return calendar_features(spark.createDataFrame(
+        rows, "site_id string, richting string, timestamp timestamp_ntz, count int, gemeente string, lat double, "
+              "lon double, temperature_2m double, precipitation double, wind_speed_10m double"))
+
+
+def test_rankings(two_sites):
+    assert [tuple(r) for r in profiles.top_municipalities(two_sites).collect()] == [(1, "A", 34.0)]
+    assert [tuple(r) for r in profiles.top_sites(two_sites).collect()] == [
+        (1, "1", "A", 51.0, 4.0, 20.0, 30.0, 20.0, 50.5, 3.5), (2, "2", "A", 50.0, 3.0, 8.0, 8.0, 9.8, 50.5, 3.5)]
+    assert [r.site_id for r in profiles.top_sites(two_sites, top_n=1).collect()] == ["1"]
+
+
+def test_weather_by_date(two_sites):
+    assert [tuple(r) for r in profiles.daily_weather_summary(two_sites).collect()] == [
+        (dt.date(2024, 1, 5), 147, 6.0, 2.5, 8.0)]
+
+
+def test_site_views(spark, two_sites):
+    sites = spark.createDataFrame([("1", "one", "A"), ("7", "silent", None)], "site_id string, naam string, gemeente string")
+    found = {r.site_id: tuple(r)[3:] for r in profiles.site_activity(two_sites, sites).collect()}
+    assert found == {"1": (dt.datetime(2024, 1, 5, 8), dt.datetime(2024, 1, 6, 8), 3, 2, 60, 20.0),
+                     "7": (None, None, 0, 0, 0, None)}
+    names = spark.createDataFrame([("1", "IN", "to town"), ("1", "IN", "to A")],
+                                  "site_id string, richting string, omschrijving string")
+    balance = {(r.site_id, r.richting): tuple(r)[2:] for r in profiles.direction_balance(two_sites, names).collect()}
+    assert balance[("1", "IN")] == ("to A", 2, 50, pytest.approx(5 / 6)) and balance[("2", "IN")] == (None, 1, 8, 1.0)
+    hours = {(r.site_id, r.day_type): (r.hour, r.avg_count, r.n_rows) for r in profiles.site_hourly_profile(two_sites).collect()}
+    assert hours[("1", "Weekday")] == (8, 20.0, 2) and hours[("1", "Weekend")] == (8, 20.0, 1)
+
+
+def test_time_span_counts_each_side(spark):
+    dates = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 1, 2, 5, 9)], "date date")
+    assert {tuple(r) for r in splits.time_span(dates, dt.date(2024, 1, 5)).collect()} == {
+        ("all", dt.date(2024, 1, 1), dt.date(2024, 1, 9), 5), ("train", dt.date(2024, 1, 1), dt.date(2024, 1, 2), 3),
+        ("test", dt.date(2024, 1, 5), dt.date(2024, 1, 9), 2)}
