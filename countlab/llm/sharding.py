@@ -56,6 +56,5 @@ def assign_shards(df: DataFrame, key: Column | str, shards: list[str], slots: in
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard of every document."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id")
-    return assign_shards(documents, "doc_id", [f"shard-{k:03d}" for k in range(SHARDS)])
+    """Every document with its shard."""
+    return assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", [f"shard-{k:03d}" for k in range(SHARDS)])
