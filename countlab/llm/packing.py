@@ -11,8 +11,8 @@ placements are computed by Spark over all documents.
 
 from __future__ import annotations
 
-import base64
-import os
+import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -23,30 +23,55 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from tokenizers import Tokenizer
 
 from countlab.llm.staging import broadcast_if_small, staged
+from countlab.llm.token_counts import PRE_TOKEN, UNSETTLED, default_tokenizer
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
-# How the byte-level vocabulary splits a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long")
-_encodings: dict[int, tiktoken.Encoding] = {}
+# The fast encoder recurses over a run of white space.
+LONG_RUN = re.compile(r"\s{50000}")
+_encoders: dict[int, Encoder] = {}
 
 
-def default_vocabulary() -> str:
-    """Rank file of the byte-level vocabulary in the folder ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+class Encoder:
+    """Token ids of a byte-level vocabulary, given as a tokenizer's JSON file.
 
+    Most texts go through a faster encoder with the same vocabulary.  The tokenizer
+    itself takes those that the two may treat differently: texts with control strings,
+    with characters on which Unicode versions differ, or with very long runs of white
+    space.
+    """
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """Tokenizer of a rank file's content; one per Python process."""
-    key = zlib.crc32(ranks)
-    if key not in _encodings:
-        table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
-        _encodings[key] = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                                            special_tokens={})
-    return _encodings[key]
+    def __init__(self, content: str):
+        parsed = json.loads(content)
+        self.content, self.tokenizer = content, None
+        # A vocabulary file shows every byte as a character: printable ones as they are, others from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+        control = [t["content"] for t in parsed["added_tokens"]]
+        ranks = {bytes(byte[c] for c in token): rank for token, rank in parsed["model"]["vocab"].items()
+                 if token not in control}
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.control = re.compile("|".join(map(re.escape, control)) or r"(?!)")
+
+    def ids(self, text: str) -> np.ndarray:
+        if (self.control.search(text) or not text.isascii() and UNSETTLED.search(text)
+                or len(text) >= 50_000 and LONG_RUN.search(text)):
+            self.tokenizer = self.tokenizer or Tokenizer.from_str(self.content)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return self.fast.encode_to_numpy(text, disallowed_special=())
+
+
+def encoder(content: str) -> Encoder:
+    """One encoder of a tokenizer file's content per Python process."""
+    key = zlib.crc32(content.encode())
+    if key not in _encoders:
+        _encoders[key] = Encoder(content)
+    return _encoders[key]
 
 
 def cut(tokens: int, capacity: int) -> np.ndarray:
@@ -55,14 +80,14 @@ def cut(tokens: int, capacity: int) -> np.ndarray:
     return np.concatenate([[0], np.arange(first, tokens + 1, capacity)]) if tokens > capacity else np.array([0, tokens])
 
 
-def _tokenise(ranks: bytes, capacity: int, end_id: int) -> Callable:
+def _tokenise(content: str, capacity: int, end_id: int) -> Callable:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_to_numpy
+        encode = encoder(content).ids
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 bounds = cut(len(ids), capacity).tolist()
                 for piece, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end]), task,
@@ -144,12 +169,13 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, id_colum
     as little-endian 32-bit numbers, ``sequence_id`` and its ``offset`` there.
 
     Null and empty texts hold the end token alone.  Repeated rows and rows
-    with a null id are packed like any other.  Control strings inside a text
-    are ordinary text.  Other columns are ignored; an empty table gives none.
+    with a null id are packed like any other.  ``vocabulary`` is the path of a
+    byte-level tokenizer's JSON file; ids are those that it gives, a control
+    string inside a text being one token.  Other columns are ignored; an empty table gives none.
     """
-    ranks = Path(vocabulary or default_vocabulary()).read_bytes()
+    content = Path(vocabulary or default_tokenizer()).read_text()
     pieces = staged(documents.select(F.col(id_column).cast("long"), F.col(text_column))
-                    .mapInArrow(_tokenise(ranks, capacity, end_id), PIECES), "pieces")
+                    .mapInArrow(_tokenise(content, capacity, end_id), PIECES), "pieces")
     # A piece's rank among those of its length: those of earlier tasks, then its place in its own.
     tasks = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
