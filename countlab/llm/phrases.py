@@ -26,8 +26,7 @@ LONGEST = 4                  # words of a window
 LEAST_COUNT = 30
 REPORTED = 2000              # phrases reported for each language
 CONTAINED_PERCENT = 80       # a phrase goes if a longer one around it has this share of its count
-RANGE_BYTES = 12 << 20       # text whose windows one task sorts
-BLOCK = 8 << 20              # characters windowed at once
+RANGE_BYTES = 4 << 20        # text whose windows a task holds at once; they take some 60 times as much memory
 SAMPLED_TEXTS = 2_000        # texts that the boundaries come from; only the balance depends on them
 SORTED_AT_ONCE = 1 << 15     # parts of this size are finished by one plain sort
 END = 0                      # stands for the missing words of a window at the end of a piece
@@ -40,17 +39,17 @@ FOLDED[[*map(ord, ".,;:!?"), *range(10, 14)]] = ord("\n")
 ROUTED = "range int, lang string, words array<string>, codes array<int>, counts array<int>"
 
 
-def blocks(texts: Iterator[str]) -> Iterator[str]:
+def blocks(texts: Iterator[str], length: int) -> Iterator[str]:
     """Joins short texts and cuts long ones, always where a piece ends."""
     held, size = [], 0
     for text in texts:
         start = 0
         while start < len(text):
-            end = PIECE_END.search(text, start + BLOCK)
+            end = PIECE_END.search(text, start + length)
             held.append(text[start:end.start() if end else None])
             start = end.end() if end else len(text)
             size += len(held[-1])
-            if size >= BLOCK:
+            if size >= length:
                 yield "\n".join(held)
                 held, size = [], 0
     if held:
@@ -67,15 +66,16 @@ def windows_of(block: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     encoded = pa.StringArray.from_buffers(
         len(starts), pa.py_buffer(offsets), pa.py_buffer(letters[inside])).dictionary_encode()
     order = pc.array_sort_indices(encoded.dictionary).to_numpy()
-    number = np.empty(len(order), np.int64)
+    number = np.empty(len(order), np.int32)
     number[order] = np.arange(1, len(order) + 1)
     words = number[encoded.indices.to_numpy()]
     piece = np.searchsorted(np.flatnonzero(letters == ord("\n")), starts)
-    windows = np.full((len(words), LONGEST), END, np.int64)
+    windows = np.full((len(words), LONGEST), END, np.int32)
     windows[:, 0] = words
     for k in range(1, LONGEST):
         windows[:-k, k] = np.where(piece[k:] == piece[:-k], words[k:], END)
-    order = np.lexsort((windows[:, 2] << 32 | windows[:, 3], windows[:, 0] << 32 | windows[:, 1]))
+    pairs = windows[:, ::2].astype(np.int64) << 32 | windows[:, 1::2]
+    order = np.lexsort((pairs[:, 1], pairs[:, 0]))
     windows = windows[order]
     first = np.flatnonzero(np.concatenate([[len(words) > 0], (windows[1:] != windows[:-1]).any(axis=1)]))
     counts = np.diff(np.concatenate([first, [len(words)]]))
@@ -99,13 +99,13 @@ def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator[str]]]:
         yield lang, (t.as_py() for t in batch.column(1).filter(pc.equal(batch.column(0), lang)))
 
 
-def _sample(ranges: int) -> Callable:
+def _sample(ranges: int, range_bytes: int) -> Callable:
     def boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[tuple[str, ...]] = []
         kept = 200 * ranges
         for batch in batches:
             for lang, texts in _by_lang(batch):
-                for block in blocks(texts):
+                for block in blocks(texts, range_bytes):
                     words, windows, counts = windows_of(block)
                     step = max(len(windows) * SAMPLED_TEXTS // (max(batch.num_rows, 1) * kept), 1)
                     names = ["", *words]
@@ -116,13 +116,13 @@ def _sample(ranges: int) -> Callable:
     return boundaries
 
 
-def _route(boundaries: list[tuple[str, ...]]) -> Callable:
+def _route(boundaries: list[tuple[str, ...]], range_bytes: int) -> Callable:
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 first = bisect_left(boundaries, (lang,))
                 own = [b[1:] for b in boundaries[first:] if b[0] == lang]
-                for block in blocks(texts):
+                for block in blocks(texts, range_bytes):
                     words, windows, counts = windows_of(block)
                     cuts = [0, *(place(b, words, windows) for b in own), len(windows)]
                     for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -177,10 +177,10 @@ def _count(boundaries: list[tuple[str, ...]], least: int) -> Callable:
         for lang in pc.unique(table["lang"]).to_pylist():
             rows = table.filter(pc.equal(table["lang"], lang)).combine_chunks()
             encoded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
-            words, numbers = encoded.dictionary.to_pylist(), encoded.indices.to_numpy().astype(np.int64) + 1
+            words, numbers = encoded.dictionary.to_pylist(), encoded.indices.to_numpy() + 1
             windows, start = [], 0
             for size, codes in zip(pc.list_value_length(rows["words"]).to_pylist(), rows["codes"]):
-                own = np.concatenate([[END], numbers[start:start + size]])
+                own = np.concatenate([np.array([END], np.int32), numbers[start:start + size]])
                 windows.append(own[codes.values.to_numpy().reshape(LONGEST, -1)].T)
                 start += size
             windows = np.concatenate(windows)
@@ -204,7 +204,7 @@ def _count(boundaries: list[tuple[str, ...]], least: int) -> Callable:
     return phrases
 
 
-def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every phrase of one to four words that occurs ``least`` times, with its count ``f``.
 
     Rows with a null ``phrase`` hold the number of all words of a language.
@@ -212,12 +212,12 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
     size = texts.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
     one_in = max(size["rows"] // SAMPLED_TEXTS, 1)
-    ranges = (size["bytes"] or 0) // RANGE_BYTES + 1
+    ranges = (size["bytes"] or 0) // range_bytes + 1
     boundaries = []
     if ranges > 1:
         sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).limit(SAMPLED_TEXTS)
-        boundaries = [tuple(r.boundary) for r in sample.mapInArrow(_sample(ranges), "boundary array<string>").collect()]
-    routed = texts.mapInArrow(_route(boundaries), ROUTED)
+        boundaries = [tuple(r.boundary) for r in sample.mapInArrow(_sample(ranges, range_bytes), "boundary array<string>").collect()]
+    routed = texts.mapInArrow(_route(boundaries, range_bytes), ROUTED)
     counted = routed.groupBy("range").applyInArrow(
         _count(boundaries, least), "lang string, phrase string, length int, f long")
     total = counted.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f"))
@@ -229,7 +229,7 @@ def _words(first: str, count: str) -> F.Column:
 
 
 def collocations(documents: DataFrame, least: int = LEAST_COUNT, reported: int = REPORTED,
-                 contained_percent: int = CONTAINED_PERCENT) -> DataFrame:
+                 contained_percent: int = CONTAINED_PERCENT, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The strongest phrases of two to four words in each language.
 
     Texts are lower-cased (A-Z only) and cut at punctuation and line ends; phrases
@@ -241,8 +241,11 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, reported: int =
     Null and empty texts hold no words; a null ``lang`` reads ``und``.  Repeated rows
     count each time.  Long texts are cut where a piece ends.  Other columns are
     ignored; an empty table gives none.
+
+    Every task that reads texts sends a part to every range, so for more than some
+    100 GB raise ``range_bytes`` as far as executors have memory.
     """
-    counts = phrase_counts(documents, least)
+    counts = phrase_counts(documents, least, range_bytes)
     phrases = counts.where(F.col("phrase").isNotNull()).select("lang", "phrase", "f")
     candidates = (counts.where("length > 1").withColumnRenamed("f", "a")
                   .withColumn("words", F.split("phrase", " ")))

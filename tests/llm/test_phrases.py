@@ -48,18 +48,27 @@ def rows():
     return made + [(None, "en"), ("", None), (" . ,", "fr")]
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_equals_brute_force(spark, rows, monkeypatch, small):
-    if small:  # many ranges, blocks and partitions
-        monkeypatch.setattr(phrases, "RANGE_BYTES", 1500)
-        monkeypatch.setattr(phrases, "BLOCK", 200)
-        monkeypatch.setattr(phrases, "SORTED_AT_ONCE", 4)
+@pytest.mark.parametrize("range_bytes", [1500, phrases.RANGE_BYTES])
+def test_equals_brute_force(spark, rows, range_bytes):
     documents = spark.createDataFrame([(k, text, lang, "clash", 1) for k, (text, lang) in enumerate(rows)], SCHEMA)
-    found = sorted(map(tuple, phrases.collocations(documents).collect()))
+    found = sorted(map(tuple, phrases.collocations(documents, range_bytes=range_bytes).collect()))
     assert found == brute_force(rows)
     assert len(found) > 20
 
 
+def test_quicksort_counts_every_prefix(monkeypatch):
+    monkeypatch.setattr(phrases, "SORTED_AT_ONCE", 8)
+    rng = np.random.default_rng(2)
+    windows, counts = rng.integers(1, 5, (3000, 4)), rng.integers(1, 4, 3000)
+    windows[:50, 2:] = phrases.END
+    expected = Counter()
+    for window, count in zip(windows.tolist(), counts.tolist()):
+        expected.update({tuple(window[:k]): count for k in range(1, 5) if window[k - 1]})
+    found = {tuple(windows[p, :length].tolist()): total for pointers, length, totals in phrases.frequent(windows, counts, 20)
+             for p, total in zip(pointers, totals.tolist())}
+    assert found == {phrase: n for phrase, n in expected.items() if n >= 20}
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
@@ -68,5 +77,5 @@ def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
     many = 3 * 10**15
     counts = spark.createDataFrame([("en", "a", 1, many), ("en", "b", 1, many), ("en", "a b", 2, many - 1),
                                     ("en", None, 0, 2 * many)], "lang string, phrase string, length int, f long")
-    monkeypatch.setattr(phrases, "phrase_counts", lambda documents, least: counts)
+    monkeypatch.setattr(phrases, "phrase_counts", lambda *args: counts)
     assert [r.score for r in phrases.collocations(counts).collect()] == [2_000_000 * (many - 1) // (2 * many)]
