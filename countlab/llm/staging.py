@@ -14,6 +14,9 @@ from countlab.session import scratch_dir
 BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
            "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
+# A writing task holds a row group of long texts in memory until it is full.
+ROW_GROUP = 32 << 20
+
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
@@ -36,7 +39,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, name)
     with small_batches(df.sparkSession):
-        df.write.parquet(path)
+        df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
