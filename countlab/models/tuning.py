@@ -133,7 +133,11 @@ def _score(family, grid, fold, members) -> list[dict]:
     if family == "hist_gradient_boosting":
         longest = max(int(grid[j]["max_iter"]) for j in members)
         model = regressor(family, dict(grid[members[0]], max_iter=longest), n, sd).fit(tr)
-        maes = {j: _mae(model.first_rounds(int(grid[j]["max_iter"])).transform(te)) for j in members}
+        scored = te
+        for j in members:
+            scored = model.first_rounds(int(grid[j]["max_iter"])).transform(scored).withColumnRenamed("prediction", f"p{j}")
+        found = scored.agg(*[F.avg(F.abs(F.col(LABEL) - F.col(f"p{j}"))).alias(f"p{j}") for j in members]).first()
+        maes = {j: found[f"p{j}"] for j in members}
     else:
         maes = {j: _mae(regressor(family, grid[j], n, sd).fit(tr).transform(te)) for j in members}
     return [{"candidate": j + 1, "params": grid[j], "fold": i, "n_train": n, "n_test": n_test,

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Largest dimension, in rows, that is shipped to every executor.
+# Largest dimension that is shipped to every executor, in rows and in bytes of JSON text.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 SITE_COLUMNS = ["naam", "lon", "lat", "gemeente", "beheerder", "paalnummer", "code",
                 "locatie", "interval_min", "installatie_datum"]
@@ -21,33 +22,35 @@ class DuplicateSiteError(ValueError):
     """The site list names one site id more than once."""
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``dim`` only when it provably has at most ``max_rows`` rows."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def _bytes(dim: DataFrame) -> F.Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*dim.columns)))), F.lit(0)).alias("bytes")
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast hint for ``dim`` only when it provably has at most so many rows and bytes."""
+    size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), _bytes(dim)).first()
+    return F.broadcast(dim) if size["rows"] <= max_rows and size["bytes"] <= max_bytes else dim
 
 
 def check_unique_sites(sites: DataFrame) -> int:
-    """Fail when any site id occurs more than once; return the number of sites."""
-    stats = sites.agg(F.count(F.lit(1)).alias("n"),
-                      F.count_distinct("site_id").alias("k"),
-                      F.count("site_id").alias("nn")).first()
+    """Fail when any site id occurs more than once; return the size of the list in bytes."""
+    stats = sites.agg(F.count_distinct("site_id").alias("k"), F.count("site_id").alias("nn"), _bytes(sites)).first()
     if stats["nn"] != stats["k"]:
         dups = [r["site_id"] for r in sites.groupBy("site_id").count()
                 .filter(F.col("count") > 1).orderBy("site_id").limit(10).collect()]
         raise DuplicateSiteError(f"site list repeats site ids: {dups}")
-    return int(stats["n"])
+    return int(stats["bytes"])
 
 
-def join_sites(hourly: DataFrame, sites: DataFrame,
-               max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_sites(hourly: DataFrame, sites: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Inner many-to-one join of hourly rows to the site list, after the uniqueness check.
 
     Rows of unknown sites are dropped; the ten site columns follow the hourly ones.
     """
-    n_sites = check_unique_sites(sites)
+    size = check_unique_sites(sites)
     dim = sites.select("site_id", *SITE_COLUMNS)
-    dim = F.broadcast(dim) if n_sites <= max_broadcast_rows else dim
+    dim = F.broadcast(dim) if size <= max_broadcast_bytes else dim
     return hourly.join(dim, "site_id", "inner")
 
 

@@ -143,10 +143,10 @@ def flag_outliers(rows: DataFrame, contamination: float = 0.01, value_col: str =
     """Add ``is_outlier`` to every row from one forest over all rows.
 
     Rows with equal values share a flag.  Of the rows that aren't negative, at
-    most ``contamination`` (rounded up) are flagged, the highest scores first
-    and only those above a half, which an isolation forest gives to what stands
-    out.  A value held by more rows than may be flagged in all is common, not an
-    outlier, and takes no share.  Negative values are always flagged.
+    most ``contamination`` are flagged, the highest scores first and only those
+    above a half, which an isolation forest gives to what stands out.  A value
+    held by more rows than may be flagged in all is common, not an outlier, and
+    takes no share.  Negative values are always flagged.
     """
     key_cols = key_cols or ["site_id", "richting", "timestamp"]
     freq = rows.groupBy(F.col(value_col).cast("long").alias("value")).agg(F.count(F.lit(1)).alias("freq"))
@@ -157,7 +157,7 @@ def flag_outliers(rows: DataFrame, contamination: float = 0.01, value_col: str =
     else:
         scored = valued.select("value", "freq", F.lit(0.0).alias("score"))
     fitted = valued.agg(F.sum("freq")).first()[0] or 0
-    budget = math.ceil(contamination * fitted - 1e-9)
+    budget = math.floor(contamination * fitted + 1e-9)
     # Distinct values only (bounded by the range of counts): rank them by
     # score, highest first, and keep whole tie groups within the budget.
     rare = F.col("freq") <= F.lit(budget)

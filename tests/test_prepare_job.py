@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from countlab.plans import prepare as preparation
 from countlab.plans.prepare import daily_table, prepare
 
 
@@ -40,3 +41,17 @@ def test_second_run_replaces_all_years(spark, data_root, tmp_path):
         hourly = prepare(spark, f"file://{source}", out).hourly
         counts.append({r.year for r in hourly.select("year").distinct().collect()})
     assert max(counts[0]) > 2021 and max(counts[1]) < 2021
+
+
+def test_readings_are_read_once(spark, data_root, tmp_path, monkeypatch):
+    seen, landed = spark.sparkContext.accumulator(0), preparation.landed_lines
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = landed(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(preparation, "landed_lines", lambda *args: lines.mapInPandas(count, lines.schema))
+    prepare(spark, f"{data_root}/sf0.001", f"file://{tmp_path}/prepared")
+    assert seen.value == lines.count()
