@@ -39,21 +39,23 @@ FOLDED[[*map(ord, ".,;:!?"), *range(10, 14)]] = ord("\n")
 ROUTED = "range int, lang string, words array<string>, codes array<int>, counts array<int>"
 
 
-def blocks(texts: Iterator[str], length: int) -> Iterator[str]:
-    """Joins short texts and cuts long ones, always where a piece ends."""
-    held, size = [], 0
-    for text in texts:
-        start = 0
-        while start < len(text):
-            end = PIECE_END.search(text, start + length)
-            held.append(text[start:end.start() if end else None])
-            start = end.end() if end else len(text)
-            size += len(held[-1])
-            if size >= length:
-                yield "\n".join(held)
-                held, size = [], 0
-    if held:
-        yield "\n".join(held)
+def blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[str, str]]:
+    """Texts by language, joined up to ``length`` characters in all; longer ones are cut where a piece ends."""
+    held: dict[str, list[str]] = {}
+    size = 0
+    for batch in batches:
+        for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+            start = 0
+            while start < len(text):
+                end = PIECE_END.search(text, start + length)
+                part = text[start:end.start() if end else None]
+                held.setdefault(lang, []).append(part)
+                start = end.end() if end else len(text)
+                size += len(part)
+                if size >= length:
+                    yield from ((of, "\n".join(parts)) for of, parts in held.items())
+                    held, size = {}, 0
+    yield from ((of, "\n".join(parts)) for of, parts in held.items())
 
 
 def windows_of(block: str) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -94,22 +96,15 @@ def place(boundary: tuple[str, ...], words: list[str], windows: np.ndarray) -> i
     return low
 
 
-def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator[str]]]:
-    for lang in pc.unique(batch.column(0)).to_pylist():
-        yield lang, (t.as_py() for t in batch.column(1).filter(pc.equal(batch.column(0), lang)))
-
-
-def _sample(ranges: int, range_bytes: int) -> Callable:
+def _sample(ranges: int, range_bytes: int, every: int) -> Callable:
     def boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[tuple[str, ...]] = []
-        kept = 200 * ranges
-        for batch in batches:
-            for lang, texts in _by_lang(batch):
-                for block in blocks(texts, range_bytes):
-                    words, windows, counts = windows_of(block)
-                    step = max(len(windows) * SAMPLED_TEXTS // (max(batch.num_rows, 1) * kept), 1)
-                    names = ["", *words]
-                    seen += [(lang, *(names[c] for c in w if c != END)) for w in windows[::step, :3].tolist()]
+        start = 0
+        for lang, block in blocks(batches, range_bytes):
+            words, windows, _ = windows_of(block)
+            names = ["", *words]
+            seen += [(lang, *(names[c] for c in w if c != END)) for w in windows[start::every, :3].tolist()]
+            start = (start - len(windows)) % every
         seen.sort()
         found = sorted({seen[k * len(seen) // ranges] for k in range(1, ranges)} if seen else set())
         yield pa.RecordBatch.from_arrays([pa.array(map(list, found), pa.list_(pa.string()))], ["boundary"])
@@ -118,24 +113,21 @@ def _sample(ranges: int, range_bytes: int) -> Callable:
 
 def _route(boundaries: list[tuple[str, ...]], range_bytes: int) -> Callable:
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, texts in _by_lang(batch):
-                first = bisect_left(boundaries, (lang,))
-                own = [b[1:] for b in boundaries[first:] if b[0] == lang]
-                for block in blocks(texts, range_bytes):
-                    words, windows, counts = windows_of(block)
-                    cuts = [0, *(place(b, words, windows) for b in own), len(windows)]
-                    for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
-                        if start == end:
-                            continue
-                        used, codes = np.unique(windows[start:end].T, return_inverse=True)
-                        codes = codes.ravel() + int(used[0] != END)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([first + k], pa.int32()), pa.array([lang]),
-                             pa.array([[words[c - 1] for c in used.tolist() if c != END]], pa.list_(pa.string())),
-                             pa.array([codes], pa.list_(pa.int32())),
-                             pa.array([counts[start:end]], pa.list_(pa.int32()))],
-                            ["range", "lang", "words", "codes", "counts"])
+        for lang, block in blocks(batches, range_bytes):
+            first = bisect_left(boundaries, (lang,))
+            own = [b[1:] for b in boundaries[first:bisect_left(boundaries, (lang + "\0",))]]
+            words, windows, counts = windows_of(block)
+            cuts = [0, *(place(b, words, windows) for b in own), len(windows)]
+            for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
+                if start == end:
+                    continue
+                used, codes = np.unique(windows[start:end].T, return_inverse=True)
+                codes = codes.ravel() + int(used[0] != END)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([first + k], pa.int32()), pa.array([lang]),
+                     pa.array([[words[c - 1] for c in used.tolist() if c != END]], pa.list_(pa.string())),
+                     pa.array([codes], pa.list_(pa.int32())), pa.array([counts[start:end]], pa.list_(pa.int32()))],
+                    ["range", "lang", "words", "codes", "counts"])
     return routed
 
 
@@ -215,8 +207,11 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, range_bytes: i
     ranges = (size["bytes"] or 0) // range_bytes + 1
     boundaries = []
     if ranges > 1:
+        # About 200 windows for each range; a word takes some six bytes.
+        every = max(size["bytes"] // one_in // 6 // (200 * ranges), 1)
         sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).limit(SAMPLED_TEXTS)
-        boundaries = [tuple(r.boundary) for r in sample.mapInArrow(_sample(ranges, range_bytes), "boundary array<string>").collect()]
+        boundaries = [tuple(r.boundary) for r in sample.mapInArrow(
+            _sample(ranges, range_bytes, every), "boundary array<string>").collect()]
     routed = texts.mapInArrow(_route(boundaries, range_bytes), ROUTED)
     counted = routed.groupBy("range").applyInArrow(
         _count(boundaries, least), "lang string, phrase string, length int, f long")
