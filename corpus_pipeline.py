@@ -1,7 +1,9 @@
 """Prepares a document corpus for training, from raw rows to packed sequences.
 
 Every stage takes the documents that the one before kept, written as Parquet
-in between, so a lost executor costs no more than the stage at hand.
+in between, so a lost executor costs no more than the stage at hand.  Executors
+serve all stages, so stages that return texts from Python make the session send
+them in small batches: memory that one stage took would be missing in the next.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from countlab.llm.language import UNDETERMINED, identify, train
 from countlab.llm.ngram_join import jaccard_components
 from countlab.llm.packing import pack_documents
 from countlab.llm.secrets import redact, scan_versions
-from countlab.llm.staging import broadcast_if_small, staged
+from countlab.llm.staging import broadcast_if_small, keep_batches_small, staged
 from countlab.session import scratch_dir
 
 
@@ -22,6 +24,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Without any labelled text to learn from, texts with a letter stay as they are.
     """
+    keep_batches_small(spark)
     model = train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -55,6 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; all documents stay."""
+    keep_batches_small(spark)
     scanned = scan_versions(docs, scratch_dir(spark, "blob-ledger"))
     return (scanned.withColumn("text", redact(F.col("text"), F.col("spans")))
             .withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")))

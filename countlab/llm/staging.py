@@ -11,9 +11,8 @@ from countlab.session import scratch_dir
 
 
 # Texts are long, and a task holds several copies of the batch that it sends to Python.
-BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
-           "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
-
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 500,
+           "spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
 # A writing task holds a row group of long texts in memory until it is full.
 ROW_GROUP = 32 << 20
 
@@ -31,6 +30,12 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(setting, size)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """From now on, all jobs of the session send rows to Python in such batches."""
+    for setting, size in BATCHES.items():
+        spark.conf.set(setting, size)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
