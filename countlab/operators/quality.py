@@ -49,19 +49,33 @@ def fill_offline_hours(hourly: DataFrame, weeks: int = 4) -> DataFrame:
     An estimate is the median of the series' counts at the same hour of the
     week, up to ``weeks`` weeks before and after; hours without such counts
     stay absent.  The hour that the clock skips in spring is not missing.
+
+    Only hours that have a row within so many weeks are ever made, each from
+    the nearest such row, so long silences cost nothing.
     """
     series = ["site_id", "richting"]
-    hours = hourly.groupBy(*series).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).select(
-        *series, F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("timestamp"))
-    missing = hours.where(~(_skips_an_hour(F.col("timestamp")) & (F.hour("timestamp") == 2))).join(
-        hourly, [*series, "timestamp"], "left_anti")
-    shift = F.explode(F.array(*[F.lit(k) for k in range(-weeks, weeks + 1) if k])).alias("weeks")
-    near = missing.select("*", shift).withColumn("at", F.expr("timestamp + make_dt_interval(7 * weeks)"))
-    counted = hourly.select(*series, F.col("timestamp").alias("at"), "count").where("count is not null")
-    estimates = near.join(counted, [*series, "at"]).groupBy(*series, "timestamp").agg(
-        F.median("count").alias("count"))
-    return (hourly.select(*series, "timestamp", F.col("count").cast("double").alias("count"), F.lit(False).alias("is_estimated"))
-            .unionByName(estimates.withColumn("is_estimated", F.lit(True))))
+    day = F.unix_date(F.to_date("timestamp"))
+    slot = Window.partitionBy(*series, "weekday", "hour").orderBy("week")
+    spans = hourly.groupBy(*series).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    rows = hourly.select(*series, "timestamp", F.col("count").cast("double").alias("count"),
+                         F.pmod(day, F.lit(7)).alias("weekday"), F.hour("timestamp").alias("hour"),
+                         F.floor(day / 7).cast("int").alias("week"))
+    # Weeks to the neighbouring rows; a missing week belongs to the row before it, if that is near enough.
+    apart = rows.withColumns({"before": F.coalesce(F.col("week") - F.lag("week").over(slot), F.lit(2 * weeks + 1)),
+                              "after": F.coalesce(F.lead("week").over(slot) - F.col("week"), F.lit(weeks + 1))})
+    made = F.expr(f"filter(sequence(-{weeks}, {weeks}), k -> k > -greatest(before - {weeks}, 1) and k < after)")
+    hours = apart.join(spans, series, "left").withColumn("moved", F.explode(made)).select(
+        *series, "weekday", "hour", "first", "last", (F.col("week") + F.col("moved")).alias("week"),
+        F.expr("timestamp + make_dt_interval(7 * moved)").alias("timestamp"),
+        F.when(F.col("moved") == 0, F.col("count")).alias("count"), (F.col("moved") != 0).alias("is_estimated"))
+    skipped = _skips_an_hour(F.col("timestamp")) & (F.col("hour") == 2)
+    missing = (F.col("timestamp") > F.col("first")) & (F.col("timestamp") < F.col("last")) & ~skipped
+    near = F.array_sort(F.collect_list("count").over(slot.rangeBetween(-weeks, weeks)))
+    median = F.expr("(get(near, (size(near) - 1) div 2) + get(near, size(near) div 2)) / 2")
+    return (hours.where(~F.col("is_estimated") | missing).withColumn("near", near)
+            .where(~F.col("is_estimated") | (F.size("near") > 0))
+            .select(*series, "timestamp", F.when(F.col("is_estimated"), median).otherwise(F.col("count")).alias("count"),
+                    "is_estimated"))
 
 
 def check_lines(lines: DataFrame, sites: DataFrame) -> DataFrame:

@@ -64,6 +64,15 @@ def test_gaps_take_the_median_of_neighbouring_weeks(spark):
         ("1", "IN", at + dt.timedelta(weeks=1), 20.0, True)]
 
 
+def test_hours_of_a_long_silence_are_never_listed(spark):
+    """One wrong year in a line gives a series 60 million hours, of which three can be filled."""
+    at = dt.datetime(1800, 1, 6, 8)
+    rows = [("1", "IN", t, 10, "A") for t in (at, at + dt.timedelta(weeks=2), dt.datetime(8800, 1, 1, 9))]
+    filled = fill_offline_hours(hourly(spark, rows).drop("gemeente"), weeks=1).where("is_estimated")
+    assert sorted(r.timestamp for r in filled.collect()) == [
+        at + dt.timedelta(weeks=1), at + dt.timedelta(weeks=3), dt.datetime(8799, 12, 25, 9)]
+
+
 def test_new_locations_are_predicted_by_the_others(spark):
     daily = spark.createDataFrame(daily_rows(60), DAILY_SCHEMA).checkpoint()
     for row in new_location_error(daily).collect():
