@@ -1,10 +1,14 @@
 """The boosted trees on small made-up rows."""
 
+import time
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from countlab.models import boosting
 from countlab.models.boosting import BoostedTrees, BoostedTreesModel
 
 SETTINGS = dict(numericCols=["x", "z"], categoryCols=["town"], labelCol="y", maxIter=60, stepSize=0.2,
@@ -58,3 +62,29 @@ def test_depth_leaf_size_and_odd_rows(spark, rows):
     assert errors(flat, rows.withColumn("y", F.lit(7.0))) == 0
     with pytest.raises(ValueError, match="no rows"):
         BoostedTrees(**SETTINGS).fit(rows.limit(0))
+
+
+def test_scoring_time_hardly_grows_with_the_blocks():
+    """Large tables have trees of many blocks; walking each of them for each row took over 1 microsecond."""
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"a": rng.normal(size=20_000), "k": rng.integers(0, 9, 20_000).astype(float)})
+    rows["y"] = np.exp(rows["a"]) * (rows["k"] % 4)
+    nodes = boosting._boost("y", ["a"], ["k"], 30, 0.1, 31, 31, 20)(rows)
+    root = nodes.index - nodes.groupby("tree").cumcount()
+    nodes["left"] += root
+    nodes["right"] += root
+    blocks = pd.concat([nodes.assign(left=nodes["left"] + b * len(nodes), right=nodes["right"] + b * len(nodes))
+                        for b in range(32)])
+    predict = boosting._predict({c: blocks[c].to_numpy() for c in boosting.NODE_COLUMNS}, 1)
+    started = time.process_time()
+    found = next(iter(predict(iter([(rows["a"], rows["k"])]))))
+    assert time.process_time() - started < 0.4e-6 * len(rows) * 32 * 31
+    walked = []
+    for a, k in zip(rows["a"][:200], rows["k"][:200]):
+        total = 0.0
+        for at in np.flatnonzero(np.diff(nodes["tree"], prepend=-2)):
+            while (node := nodes.loc[at]).column >= 0:
+                at = int(node.left if (a <= node.split if node.column == 0 else k == node.split) else node.right)
+            total += node.value
+        walked.append(32 * total)
+    assert found[:200].to_numpy() == pytest.approx(walked)
