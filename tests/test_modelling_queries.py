@@ -1,11 +1,16 @@
 """The modelling queries on the landed tables, with a fixed model and with the saved one."""
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from countlab.models import tuning
 from countlab.models.encoding import MissingInputError
 from countlab.plans import modelling
+from countlab.plans.prepare import regional_weather
+from countlab.sources.tables import SCHEMAS, load_table
 from synthetic import FORMULA
 
 
@@ -60,3 +65,51 @@ def test_hours_are_predicted_where_inputs_are_complete(spark, data_dir):
     day, night = (known.where(h).agg(F.avg("predicted")).first()[0] for h in ("hour between 7 and 18", "hour < 5"))
     assert day > night
     assert found.where("predicted is null").count() > 0  # hours after the landed weather ends
+
+
+@pytest.fixture(scope="module")
+def windless(spark, data_dir, tmp_path_factory):
+    """The landed tables plus made-up readings: two days of a new counter with one hour each, without a wind value."""
+    path = f"file://{tmp_path_factory.mktemp('windless')}"
+    hours = regional_weather(spark, data_dir).where("temperature_2m is not null and wind_speed_10m is null").agg(
+        F.min("timestamp"), F.max("timestamp")).first()
+    for name in SCHEMAS:
+        rows = load_table(spark, data_dir, name)
+        if name == "counter_readings":
+            made = [("new", "IN", "FIETSERS", str(at), None, 3, f"data-{at:%Y-%m}.csv", dt.datetime(2026, 6, 1))
+                    for at in hours]
+            rows = rows.union(spark.createDataFrame(made, SCHEMAS[name]))
+        if name == "counter_sites":
+            known = rows.where("gemeente is not null and lat is not null and lon is not null").limit(1)
+            rows = rows.union(known.withColumn("site_id", F.lit("new")).select(*rows.columns))
+        rows.write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
+def test_days_without_a_model_input_take_no_part(spark, windless):
+    daily, _, train, test = modelling.split_tables(spark, windless)
+    assert [rows.where("site_id = 'new'").count() for rows in (daily, train, test)] == [2, 0, 0]
+
+
+SMALL = {"ridge": {"alpha": 1.0}, "random_forest": {"n_estimators": 2, "max_depth": 3, "min_samples_leaf": 5},
+         "hist_gradient_boosting": {"learning_rate": 0.1, "max_depth": 3, "max_iter": 5}}
+
+
+@pytest.mark.parametrize("name", [
+    "compare_models",
+])
+def test_query_works_on_days_without_a_model_input(spark, windless, monkeypatch, name):
+    monkeypatch.setattr(tuning, "GRIDS", {family: [params] for family, params in SMALL.items()})
+    monkeypatch.setattr(modelling, "DEFAULTS", SMALL)
+    monkeypatch.setattr(modelling, "FOREST_DEFAULT", SMALL["random_forest"])
+    monkeypatch.setattr(modelling, "BOOSTED_DEFAULT", SMALL["hist_gradient_boosting"])
+    assert getattr(modelling, name)(spark, windless).collect()
+
+
+def test_a_first_model_is_trained_on_complete_days(spark, windless, monkeypatch, tmp_path):
+    seen = []
+    monkeypatch.setattr(modelling, "model_store", lambda *args: f"file://{tmp_path}/empty")
+    monkeypatch.setattr(modelling, "_save_best", lambda *args: seen.extend(args[3:5]))
+    with pytest.raises(FileNotFoundError):
+        modelling.saved_model(spark, windless, modelling.modelling_table(spark, windless))
+    assert [part.where("site_id = 'new'").count() for part in seen] == [0, 0]
