@@ -101,6 +101,7 @@ SMALL = {"ridge": {"alpha": 1.0}, "random_forest": {"n_estimators": 2, "max_dept
     "tree_importance",
     "run_leaderboard",
     "regression_metrics",
+    "save_load_model",
 ])
 def test_query_works_on_days_without_a_model_input(spark, windless, monkeypatch, name):
     monkeypatch.setattr(tuning, "GRIDS", {family: [params] for family, params in SMALL.items()})
