@@ -108,6 +108,7 @@ SMALL = {"ridge": {"alpha": 1.0}, "random_forest": {"n_estimators": 2, "max_dept
     "top_features",
     "score_saved_best",
     "fit_random_forest",
+    "train_and_explain",
 ])
 def test_query_works_on_days_without_a_model_input(spark, windless, monkeypatch, name):
     monkeypatch.setattr(tuning, "GRIDS", {family: [params] for family, params in SMALL.items()})
