@@ -7,7 +7,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from countlab.models import tuning
-from countlab.models.encoding import MissingInputError
+from countlab.models.encoding import MissingInputError, NullInputError
 from countlab.plans import modelling
 from countlab.plans.prepare import regional_weather
 from countlab.sources.tables import SCHEMAS, load_table
@@ -109,6 +109,7 @@ SMALL = {"ridge": {"alpha": 1.0}, "random_forest": {"n_estimators": 2, "max_dept
     "score_saved_best",
     "fit_random_forest",
     "train_and_explain",
+    "expanding_folds",
 ])
 def test_query_works_on_days_without_a_model_input(spark, windless, monkeypatch, name):
     monkeypatch.setattr(tuning, "GRIDS", {family: [params] for family, params in SMALL.items()})
@@ -118,6 +119,15 @@ def test_query_works_on_days_without_a_model_input(spark, windless, monkeypatch,
     assert getattr(modelling, name)(spark, windless).collect()
 
 
+def test_every_day_is_split_and_predicted_but_not_encoded(spark, data_dir, windless):
+    folds = modelling.expanding_folds(spark, windless).agg(F.max(F.expr("n_train + n_test"))).first()[0]
+    assert folds == modelling.time_split(spark, windless).where("split = 'train'").count()
+    scored = modelling.predict(spark, windless, SQLTransformer(statement=FORMULA))
+    assert [(r.site_id, r.actual) for r in scored.where("predicted is null").collect()] == [("new", 3)]
+    with pytest.raises(NullInputError, match="wind_speed_10m"):
+        modelling.preprocess(spark, windless)
+
+
 def test_a_first_model_is_trained_on_complete_days(spark, windless, monkeypatch, tmp_path):
     seen = []
     monkeypatch.setattr(modelling, "model_store", lambda *args: f"file://{tmp_path}/empty")
