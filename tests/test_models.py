@@ -58,6 +58,18 @@ def test_expanding_folds_sizes(spark):
         assert tr.agg(F.max("date")).first()[0] <= te.agg(F.min("date")).first()[0]
 
 
+def test_ranked_dates_add_few_partitions(spark):
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i // 7), str(i % 7), "X") for i in range(84)]
+    df = spark.createDataFrame(rows, "date date, site_id string, gemeente string").repartition(2)
+    plan = splits.plan_folds(df, k=1)
+    cut_dates = {c.date for c in plan.cuts.values() if c.date}
+    # A cached table keeps its partitions, and each is a task of every fit and scoring.
+    positioned = splits.with_positions(df, plan).cache()
+    assert positioned.count() == 84
+    assert positioned.rdd.getNumPartitions() <= 2 + len(cut_dates)
+    positioned.unpersist()
+
+
 def test_regression_metrics_fixture(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 5.0)], "actual double, predicted double")
     m = regression_metrics(df).first()
