@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from countlab.models import boosting
-from countlab.models.boosting import BoostedTrees, BoostedTreesModel
+from countlab.models.boosting import BoostedTrees, BoostedTreesModel, fit_together, predictions
 
 SETTINGS = dict(numericCols=["x", "z"], categoryCols=["town"], labelCol="y", maxIter=60, stepSize=0.2,
                 minInstancesPerNode=5)
@@ -45,6 +45,17 @@ def test_does_not_depend_on_partitions_or_order(spark, rows):
     assert bounded.getOrDefault("nodes")["tree"].count(-1) == 2
 
 
+def test_learners_fitted_together_equal_those_fitted_alone(spark, rows):
+    learners = [BoostedTrees(**SETTINGS | changed) for changed in (
+        {}, {"maxIter": 5, "rowsPerBlock": 250}, {"maxDepth": 1, "rowsPerBlock": 100, "maxBlocks": 2})]
+    alone, together = [learner.fit(rows) for learner in learners], list(fit_together(learners, rows))
+    assert [m.getOrDefault("nodes") for m in together] == [m.getOrDefault("nodes") for m in alone]
+    odd = rows.limit(5).drop("y").unionByName(spark.createDataFrame([(None, 1.0, 2.0)], "x double, z double, town double"))
+    scored = odd.withColumn("all", predictions(alone))
+    for place, model in enumerate(alone):
+        assert model.transform(scored).where(~F.col("all")[place].eqNullSafe(F.col("prediction"))).isEmpty()
+
+
 def test_saved_model_predicts_the_same(rows, tmp_path):
     model = PipelineModel([BoostedTrees(**SETTINGS).fit(rows)])
     model.save(f"file://{tmp_path}/model")

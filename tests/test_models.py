@@ -147,6 +147,17 @@ def test_boosted_candidates_share_a_fit(daily):
     assert len(folds) == 6 and all(r["mae"] > 0 for r in folds)
 
 
+def test_more_boosted_candidates_take_no_more_jobs(spark, daily):
+    grid = [{"learning_rate": rate, "max_depth": depth, "max_iter": 4} for rate in (0.1, 0.2) for depth in (2, None)]
+    jobs, found = [], []
+    for candidates in (grid[-1:], grid):
+        before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+        found.append(tuning.cross_validate(daily, "hist_gradient_boosting", candidates, k=3))
+        jobs.append(spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - before)
+    assert jobs[0] == jobs[1] > 0
+    assert [r["mae"] for r in found[0]] == pytest.approx([r["mae"] for r in found[1] if r["candidate"] == 4])
+
+
 def test_save_and_load_keep_predictions(spark, daily, tmp_path):
     fitted = fit_model("ridge", {"alpha": 1.0}, daily)
     store = f"file://{tmp_path}/store"
