@@ -10,6 +10,7 @@ from countlab.models import encoding, registry, tuning
 from countlab.models.explain import native_importance
 from countlab.models.fitting import fit_model
 from countlab.models.ledger import FitLedger
+from countlab.sources.publish import publish
 from synthetic import DAILY_SCHEMA, daily_rows
 
 GRIDS = {"ridge": [{"alpha": 1.0}, {"alpha": 10.0}],
@@ -45,6 +46,18 @@ def test_a_second_comparison_fits_nothing(spark, daily, tmp_path, monkeypatch):
         tuning.compare_models(train, test, GRIDS, k=3, ledger=FitLedger(store, train.where("site_id != '1'")))
 
 
+def test_one_of_several_folders_gets_a_name(spark, tmp_path):
+    for name in range(150):
+        for k in range(8):
+            (tmp_path / f"made/{name}-{k}").mkdir(parents=True)
+            (tmp_path / f"made/{name}-{k}/part").write_text(str(k))
+        with ThreadPoolExecutor(8) as pool:
+            won = list(pool.map(lambda k: publish(
+                spark, f"file://{tmp_path}/made/{name}-{k}", f"file://{tmp_path}/kept/{name}"), range(8)))
+        assert sum(won) == 1
+        assert [(p.name, p.read_text()) for p in (tmp_path / f"kept/{name}").iterdir()] == [("part", str(won.index(True)))]
+
+
 def test_jobs_at_once_get_versions_of_their_own(spark, daily, tmp_path):
     store = f"file://{tmp_path}"
     table = spark.createDataFrame(
